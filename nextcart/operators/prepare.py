@@ -65,15 +65,18 @@ def top_n_catalog(lines: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def catalog_coverage(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(coverage, n_catalog): share of prior lines on catalog products."""
+    """(coverage, n_catalog): share of prior lines on catalog products.
+
+    Every catalog product has a count, so one aggregation over the per-product counts
+    tagged with catalog membership yields both figures.
+    """
     counts = product_purchase_counts(lines)
     tagged = counts.join(F.broadcast(catalog.select("product_id", F.lit(1).alias("_in"))), "product_id", "left")
-    totals = tagged.agg(
+    return tagged.agg(
         F.sum("n_purchases").alias("_all"),
         F.sum(F.when(F.col("_in").isNotNull(), F.col("n_purchases")).otherwise(0)).alias("_in_cat"),
-    )
-    n_catalog = catalog.agg(F.count(F.lit(1)).alias("n_catalog"))
-    return totals.crossJoin(n_catalog).select(
+        F.count("_in").alias("n_catalog"),
+    ).select(
         F.coalesce(F.try_divide(F.col("_in_cat").cast("double"), F.col("_all")), F.lit(0.0)).alias("coverage"),
         F.col("n_catalog").cast("bigint"),
     )
@@ -147,11 +150,18 @@ def encoded_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def matrix_density(history: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(n_users, n_items, nnz, density); sizes come from the vocabularies."""
-    n_users = users.agg(F.count(F.lit(1)).alias("n_users"))
-    n_items = catalog.agg(F.count(F.lit(1)).alias("n_items"))
-    nnz = history.agg(F.count(F.lit(1)).alias("nnz"))
-    return n_users.crossJoin(n_items).crossJoin(nnz).select(
+    """(n_users, n_items, nnz, density); sizes come from the vocabularies, so empty rows count."""
+    tagged = (
+        users.select(F.lit("u").alias("_t"))
+        .unionByName(catalog.select(F.lit("i").alias("_t")))
+        .unionByName(history.select(F.lit("x").alias("_t")))
+    )
+    sizes = tagged.agg(
+        F.count(F.when(F.col("_t") == "u", 1)).alias("n_users"),
+        F.count(F.when(F.col("_t") == "i", 1)).alias("n_items"),
+        F.count(F.when(F.col("_t") == "x", 1)).alias("nnz"),
+    )
+    return sizes.select(
         "n_users",
         "n_items",
         "nnz",
