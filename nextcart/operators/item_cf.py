@@ -126,14 +126,20 @@ def recommend_by_join(users: DataFrame, history: DataFrame, similarity: DataFram
 
 
 def recommend_by_matrix(spark: SparkSession, users: DataFrame, history: DataFrame, matrix: np.ndarray,
-                        k: int, scale: float = float(SCALE)) -> DataFrame:
-    """Top-k per user from a broadcast catalog-sized matrix; emits k rows per user only."""
+                        k: int, scale: float = float(SCALE), depth_col: str | None = None) -> DataFrame:
+    """Top-k per user from a broadcast catalog-sized matrix; emits k rows per user only.
+
+    With ``depth_col`` (a column of ``users``) each user gets its own list depth.
+    """
     shared = spark.sparkContext.broadcast(matrix)
 
     def run(batches):
-        yield from kernels.score_top_k(batches, shared.value, k, scale)
+        yield from kernels.score_top_k(batches, shared.value, k, scale, depth_col=depth_col)
 
-    return user_items(users, history).mapInPandas(run, RECS_SCHEMA)
+    lists = user_items(users, history)
+    if depth_col:
+        lists = lists.join(users.select("user_idx", depth_col), "user_idx")
+    return lists.mapInPandas(run, RECS_SCHEMA)
 
 
 def all_scores_by_matrix(spark: SparkSession, users: DataFrame, history: DataFrame, matrix: np.ndarray,

@@ -66,16 +66,21 @@ def top_k_rows(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, scale: float,
-                user_col: str = "user_idx", items_col: str = "items") -> Iterator[pd.DataFrame]:
-    """Top-k rows (user, item_idx, score_fp, score, rank) for each input user."""
+                user_col: str = "user_idx", items_col: str = "items", depth_col: str | None = None) -> Iterator[pd.DataFrame]:
+    """Top-k rows (user, item_idx, score_fp, score, rank) for each input user.
+
+    With ``depth_col`` each user keeps its own number of rows (at most ``k``).
+    """
     for pdf in batches:
         if pdf.empty:
             continue
         users = pdf[user_col].to_numpy()
         lists = _item_lists(pdf[items_col])
+        depths = pdf[depth_col].to_numpy() if depth_col else None
         for lo, hi in _blocks(lists, matrix.shape[1]):
             scores = block_scores(lists[lo:hi], matrix)
-            top = top_k_rows(scores, k)
+            kk_max = k if depths is None else int(min(k, depths[lo:hi].max()))
+            top = top_k_rows(scores, kk_max)
             kk = top.shape[1]
             picked = np.take_along_axis(scores, top, axis=1)
             out = pd.DataFrame({
@@ -86,6 +91,8 @@ def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, sca
                 "score": (picked.reshape(-1) / scale).astype(np.float64),
                 "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), hi - lo),
             })
+            if depths is not None:
+                out = out[out["rank"].to_numpy() <= np.repeat(depths[lo:hi], kk)]
             yield out
 
 
