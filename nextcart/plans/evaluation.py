@@ -132,21 +132,20 @@ FROM dec d LEFT JOIN r ON d.decile = r.decile GROUP BY d.decile
 """
 
 
-def item_cf_grid_recs(spark: SparkSession, prep: Prepared, levels: list[int], k: int = K) -> DataFrame:
+def item_cf_grid_recs(spark: SparkSession, users: DataFrame, history: DataFrame, n_items: int, levels: list[int],
+                      k: int = K) -> DataFrame:
     """Top-k lists of item CF for several truncation levels, with a ``top_m`` column.
 
     Similarity is computed once; each level's truncated matrix is derived from it.
     """
-    sim = item_cf.item_cosine(prep.history)
-    n_items = prep.n_items
+    sim = item_cf.item_cosine(history)
     matrix = item_cf.similarity_matrix(sim, n_items)
     frames = []
     for m in levels:
         if matrix is not None:
-            trunc = truncate_dense(matrix, m)
-            recs = item_cf.recommend_by_matrix(spark, prep.users, prep.history, trunc, k)
+            recs = item_cf.recommend_by_matrix(spark, users, history, truncate_dense(matrix, m), k)
         else:
-            recs = item_cf.recommend_by_join(prep.users, prep.history, item_cf.truncate_similarity(sim, m), n_items, k)
+            recs = item_cf.recommend_by_join(users, history, item_cf.truncate_similarity(sim, m), n_items, k)
         frames.append(recs.withColumn("top_m", F.lit(m).cast("int")))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -163,7 +162,7 @@ def truncate_dense(matrix: np.ndarray, top_m: int) -> np.ndarray:
 def item_cf_truncation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean metrics at 10 of item CF on all eval users for each truncation level."""
     prep = prepared(spark, data_dir)
-    recs = item_cf_grid_recs(spark, prep, TRUNCATION_LEVELS)
+    recs = item_cf_grid_recs(spark, prep.users, prep.history, prep.n_items, TRUNCATION_LEVELS)
     out = metrics.evaluate_recommendations(recs, prep.truth, K, "top_m", TRUNCATION_LEVELS)
     return out.select("top_m", "precision_at_k", "recall_at_k", "ndcg_at_k", "map_at_k")
 

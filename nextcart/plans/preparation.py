@@ -204,3 +204,28 @@ def scan_projected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_PROJECTED_COLUMNS_SQL = "SELECT order_id, user_id, eval_set, order_number FROM basket_orders"
+
+
+def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, validated copies of the six raw tables with a quarantine of rule-breaking rows."""
+    from nextcart.session import run_folder
+    from nextcart.sources.ingest import ingest_basket_tables
+
+    return ingest_basket_tables(spark, data_dir, out_dir or run_folder(spark, "ingest"))
+
+
+INGEST_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM basket_orders WHERE order_id IS NOT NULL),
+p AS (SELECT DISTINCT product_id FROM products WHERE product_id IS NOT NULL),
+t AS (
+  SELECT 'aisles' AS table_name, count(*) AS n_read, count(*) FILTER (WHERE aisle_id IS NULL) AS n_q FROM aisles
+  UNION ALL SELECT 'departments', count(*), count(*) FILTER (WHERE department_id IS NULL) FROM departments
+  UNION ALL SELECT 'products', count(*), count(*) FILTER (WHERE product_id IS NULL) FROM products
+  UNION ALL SELECT 'basket_orders', count(*), count(*) FILTER (WHERE order_id IS NULL OR user_id IS NULL
+      OR eval_set IS NULL OR order_number IS NULL OR eval_set NOT IN ('prior', 'train', 'test')) FROM basket_orders
+  UNION ALL SELECT 'order_products_prior', count(*), count(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL
+      OR order_id NOT IN (SELECT order_id FROM o) OR product_id NOT IN (SELECT product_id FROM p)) FROM order_products_prior
+  UNION ALL SELECT 'order_products_train', count(*), count(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL
+      OR order_id NOT IN (SELECT order_id FROM o) OR product_id NOT IN (SELECT product_id FROM p)) FROM order_products_train)
+SELECT table_name, n_read, n_read - n_q AS n_written, n_q AS n_quarantined FROM t
+"""

@@ -359,3 +359,26 @@ def _profile_sql(name: str) -> str:
 
 
 PROFILE_TABLES_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in BASKET_TABLES)
+
+
+def profile_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Profile every raw table and write one nested JSON report with the other profile figures.
+
+    Returns the per-table profile (rows, columns, missing cells, repeats).
+    """
+    from nextcart.session import run_folder
+    from nextcart.sources import reports
+
+    tables_profile = profile_tables(spark, data_dir)
+    document = {
+        "tables": reports.rows_of(tables_profile),
+        "order_columns": reports.rows_of(describe_order_columns(spark, data_dir)),
+        "eval_set": reports.rows_of(describe_eval_set(spark, data_dir)),
+        "purchase_distribution": reports.rows_of(purchase_distribution(spark, data_dir)),
+        "reorder_rate": reports.rows_of(reorder_rate(spark, data_dir)),
+        "segments": reports.rows_of(segment_distribution(spark, data_dir)),
+        "top_products": reports.rows_of(top_products(spark, data_dir)),
+        "department_purchases": reports.rows_of(department_purchases(spark, data_dir)),
+    }
+    reports.write_json_report(spark, document, path or run_folder(spark, "profile"))
+    return spark.createDataFrame([tuple(r.values()) for r in document["tables"]], tables_profile.schema)
