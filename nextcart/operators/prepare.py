@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,25 +184,31 @@ class Prepared:
     users: DataFrame          # (user_idx, user_id)
     history: DataFrame        # X: (user_idx, item_idx)
     truth: DataFrame          # encoded label pairs (user_idx, item_idx)
+    _n_items: int | None = None
 
     @property
     def n_items(self) -> int:
-        return self.catalog.count()
+        if self._n_items is None:
+            self._n_items = self.catalog.count()
+        return self._n_items
 
 
 def prepare(tables: BasketTables, top_n: int = DEFAULT_TOP_N, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Prepared:
     """Build the prepared dataset from raw tables.
 
-    The catalog (bounded by ``top_n``) and the user vocabulary are checkpointed-sized
-    small tables; X and the pairs stay lazy.
+    The catalog (at most ``top_n`` rows), the user vocabulary and X are each read by
+    several later stages, so they are persisted (memory, spilling to disk); a lost block
+    is recomputed from its lineage. Label pairs and the truth stay lazy.
     """
     orders = tables.table("basket_orders", ["order_id", "user_id", "eval_set"])
     products = tables.table("products", ["product_id", "product_name"])
     lines = prior_lines(orders, tables.table("order_products_prior", ["order_id", "product_id"]), products)
-    catalog = top_n_catalog(lines, top_n)
+    catalog = top_n_catalog(lines, top_n).persist(StorageLevel.MEMORY_AND_DISK)
     items = item_vocabulary(catalog, products)
     pairs = label_pairs(orders, tables.table("order_products_train", ["order_id", "product_id"]), catalog)
-    users = user_vocabulary(pairs, rows_per_bucket)
-    history = interaction_matrix(prior_history(lines, catalog, users), users, catalog)
+    users = user_vocabulary(pairs, rows_per_bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    history = interaction_matrix(prior_history(lines, catalog, users), users, catalog).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     truth = encoded_pairs(pairs, users)
     return Prepared(lines, catalog, items, pairs, users, history, truth)
