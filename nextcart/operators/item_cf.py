@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from nextcart.functions.scores import SCALE, cosine, from_fixed, to_fixed
 from nextcart.operators import kernels
 from nextcart.operators.topk import pad_zero_scores, top_k_per_user
+from nextcart.session import ship_package, task_parallelism
 
 MAX_MATRIX_BYTES = 512 * 1024 * 1024
 
@@ -85,17 +86,22 @@ def truncate_similarity(similarity: DataFrame, top_m: int) -> DataFrame:
 
 
 def user_items(users: DataFrame, history: DataFrame) -> DataFrame:
-    """(user_idx, items array<int>) for every user of ``users``; empty history gives null."""
+    """(user_idx, items array<int>) for every user of ``users``; empty history gives null.
+
+    The lists feed CPU-heavy Python tasks, so they are spread over an explicit number of
+    partitions by user.
+    """
     lists = history.groupBy("user_idx").agg(F.collect_list("item_idx").alias("items"))
-    return users.select("user_idx").join(lists, "user_idx", "left")
+    joined = users.select("user_idx").join(lists, "user_idx", "left")
+    return joined.repartition(task_parallelism(users.sparkSession), "user_idx")
 
 
 def similarity_matrix(similarity: DataFrame, n_items: int, max_bytes: int = MAX_MATRIX_BYTES) -> np.ndarray | None:
-    """S as a dense int64 fixed-point matrix, or None when n_items^2 exceeds ``max_bytes``."""
+    """S as a dense fixed-point matrix (integers held as float64), or None when n_items^2 exceeds ``max_bytes``."""
     if n_items * n_items * 8 > max_bytes:
         return None
     table = similarity.select("item_idx", "neighbor_idx", "sim_fp").toArrow()
-    matrix = np.zeros((n_items, n_items), dtype=np.int64)
+    matrix = np.zeros((n_items, n_items), dtype=np.float64)
     if table.num_rows:
         rows = table.column("item_idx").to_numpy()
         cols = table.column("neighbor_idx").to_numpy()
@@ -126,15 +132,17 @@ def recommend_by_join(users: DataFrame, history: DataFrame, similarity: DataFram
 
 
 def recommend_by_matrix(spark: SparkSession, users: DataFrame, history: DataFrame, matrix: np.ndarray,
-                        k: int, scale: float = float(SCALE), depth_col: str | None = None) -> DataFrame:
+                        k: int, scale: float = float(SCALE), depth_col: str | None = None,
+                        integral: bool = True) -> DataFrame:
     """Top-k per user from a broadcast catalog-sized matrix; emits k rows per user only.
 
     With ``depth_col`` (a column of ``users``) each user gets its own list depth.
     """
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(matrix)
 
     def run(batches):
-        yield from kernels.score_top_k(batches, shared.value, k, scale, depth_col=depth_col)
+        yield from kernels.score_top_k(batches, shared.value, k, scale, depth_col=depth_col, integral=integral)
 
     lists = user_items(users, history)
     if depth_col:
@@ -143,11 +151,12 @@ def recommend_by_matrix(spark: SparkSession, users: DataFrame, history: DataFram
 
 
 def all_scores_by_matrix(spark: SparkSession, users: DataFrame, history: DataFrame, matrix: np.ndarray,
-                         scale: float = float(SCALE), min_abs: float = 0.0) -> DataFrame:
+                         scale: float = float(SCALE), min_abs: float = 0.0, integral: bool = True) -> DataFrame:
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(matrix)
 
     def run(batches):
-        yield from kernels.score_all(batches, shared.value, scale, min_abs)
+        yield from kernels.score_all(batches, shared.value, scale, min_abs, integral=integral)
 
     return user_items(users, history).mapInPandas(run, SCORES_SCHEMA)
 

@@ -2,8 +2,10 @@
 
 A user's score vector against a catalog-sized matrix M is the sum of M's rows for the
 items the user holds (X(u) . M). The kernels take a batch of users with their item
-lists, add the rows in blocks of bounded size, and keep the top k per user, ties to the
-smaller item index. Integer matrices give exact sums in any order.
+lists, add the gathered rows in blocks of bounded size and keep the top k per user, ties
+to the smaller item index. When M holds integers (fixed-point similarities) every
+partial sum stays below 2^53, so float64 sums are exact in any order and ``integral``
+turns them back into int64 for exact ranking.
 """
 
 from __future__ import annotations
@@ -35,9 +37,13 @@ def _blocks(lists: list[np.ndarray], n_cols: int) -> Iterator[tuple[int, int]]:
 
 
 def block_scores(lists: list[np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    """Score rows for a block of users: out[b] = sum of matrix[i] over i in lists[b]."""
+    """Score rows for a block of users: out[b] = sum of matrix[i] over i in lists[b].
+
+    Histories are sparse, so the rows are gathered and added segment by segment
+    (``reduceat``) rather than multiplying a mostly-zero dense block.
+    """
     out = np.zeros((len(lists), matrix.shape[1]), dtype=matrix.dtype)
-    lengths = np.array([len(x) for x in lists])
+    lengths = np.array([len(x) for x in lists], dtype=np.int64)
     nonempty = np.nonzero(lengths)[0]
     if len(nonempty) == 0:
         return out
@@ -66,7 +72,8 @@ def top_k_rows(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, scale: float,
-                user_col: str = "user_idx", items_col: str = "items", depth_col: str | None = None) -> Iterator[pd.DataFrame]:
+                user_col: str = "user_idx", items_col: str = "items", depth_col: str | None = None,
+                integral: bool = False) -> Iterator[pd.DataFrame]:
     """Top-k rows (user, item_idx, score_fp, score, rank) for each input user.
 
     With ``depth_col`` each user keeps its own number of rows (at most ``k``).
@@ -79,6 +86,8 @@ def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, sca
         depths = pdf[depth_col].to_numpy() if depth_col else None
         for lo, hi in _blocks(lists, matrix.shape[1]):
             scores = block_scores(lists[lo:hi], matrix)
+            if integral:
+                scores = np.rint(scores).astype(np.int64)
             kk_max = k if depths is None else int(min(k, depths[lo:hi].max()))
             top = top_k_rows(scores, kk_max)
             kk = top.shape[1]
@@ -97,7 +106,7 @@ def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, sca
 
 
 def score_all(batches: Iterator[pd.DataFrame], matrix: np.ndarray, scale: float, min_abs: float,
-              user_col: str = "user_idx", items_col: str = "items") -> Iterator[pd.DataFrame]:
+              user_col: str = "user_idx", items_col: str = "items", integral: bool = False) -> Iterator[pd.DataFrame]:
     """Every (user, item_idx, score) whose |score| exceeds ``min_abs``."""
     for pdf in batches:
         if pdf.empty:
@@ -105,7 +114,8 @@ def score_all(batches: Iterator[pd.DataFrame], matrix: np.ndarray, scale: float,
         users = pdf[user_col].to_numpy()
         lists = _item_lists(pdf[items_col])
         for lo, hi in _blocks(lists, matrix.shape[1]):
-            scores = block_scores(lists[lo:hi], matrix).astype(np.float64) / scale
+            raw = block_scores(lists[lo:hi], matrix)
+            scores = (np.rint(raw) if integral else raw) / scale
             rows, cols = np.nonzero(np.abs(scores) > min_abs)
             yield pd.DataFrame({
                 user_col: users[lo:hi][rows].astype(np.int32),

@@ -62,3 +62,38 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
     return os.path.join(base, *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (once per application).
+
+    Tasks that run NumPy kernels refer to functions of this package, so executors need
+    it on their path. The package is zipped on the driver and handed to
+    ``SparkContext.addPyFile``, the same mechanism as ``spark-submit --py-files``; a
+    deployment that installs the package on every executor makes this a no-op.
+    """
+    import shutil
+    import tempfile
+
+    import nextcart
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(nextcart.__file__))
+    staging = tempfile.mkdtemp(prefix="nextcart-ship-")
+    archive = shutil.make_archive(os.path.join(staging, "nextcart"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="nextcart")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
+def task_parallelism(spark: SparkSession) -> int:
+    """Partitions to give a CPU-heavy Python stage: the larger of the default parallelism
+    and the configured shuffle partitions. Set explicitly, so adaptive execution does not
+    coalesce a small-in-bytes but heavy-in-compute input into a single task."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)

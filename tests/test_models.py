@@ -59,7 +59,7 @@ def test_kernel_top_k_matches_brute_force():
     m = rng.integers(0, 5, (30, 30)).astype(np.int64)
     lists = [rng.choice(30, size=rng.integers(0, 6), replace=False) for _ in range(40)]
     pdf = pd.DataFrame({"user_idx": np.arange(40), "items": lists})
-    out = pd.concat(list(kernels.score_top_k(iter([pdf]), m, 7, 1.0)))
+    out = pd.concat(list(kernels.score_top_k(iter([pdf]), m.astype(np.float64), 7, 1.0, integral=True)))
     for u, lst in enumerate(lists):
         s = m[lst].sum(axis=0) if len(lst) else np.zeros(30, dtype=np.int64)
         want = sorted(range(30), key=lambda j: (-s[j], j))[:7]
