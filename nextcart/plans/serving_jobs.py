@@ -10,6 +10,7 @@ from nextcart.plans.oracle_sql import ITEM_CF_RECS_CTES, PREPARED_CTES, SIMILARI
 from nextcart.plans.recommender_jobs import POPULARITY_CTES
 from nextcart.session import join_path, run_folder
 from nextcart.sources.tables import BasketTables
+from nextcart.streaming import requests as requests_stream
 
 
 def serve_recommendations(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
@@ -87,3 +88,20 @@ kept AS (
   WHERE NOT list_contains(v.exclude_items, c.product_id) AND c.score >= v.min_score_threshold)
 SELECT * FROM kept WHERE rank <= top_k
 """
+
+
+def serve_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the request table as a stream, by micro-batch, and return every answer written.
+
+    The item-based model is built from the data folder once; the stream reads the
+    folder's ``rec_requests*.parquet`` files, processes what is present and stops. The answers equal those of
+    ``serve_filtered_requests`` for the same requests.
+    """
+    prep = prepared(spark, data_dir)
+    model = requests_stream.ServingModel.of(prep, item_cf.item_cosine(prep.history))
+    out = out_dir or run_folder(spark, "request-stream")
+    stream = requests_stream.read_request_stream(spark, join_path(data_dir, "rec_requests*.parquet"))
+    query = requests_stream.start_request_stream(spark, stream, model, out,
+                                                 checkpoint_dir=join_path(out, "checkpoint"), available_now=True)
+    query.awaitTermination()
+    return requests_stream.read_answers(spark, out).drop("batch_id")

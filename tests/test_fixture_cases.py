@@ -11,6 +11,7 @@ from nextcart.functions.scores import to_fixed
 from nextcart.operators import item_cf, metrics, popularity, user_cf
 from nextcart.operators.prepare import Prepared
 from nextcart.operators.serving import cold_start_fallback, recommend
+from nextcart.plans.common import prepared
 
 
 def _sim_table(spark, rows):
@@ -142,6 +143,19 @@ def test_user_knn_chunked_pool_matches_single_chunk(spark, five_users):
     assert all(r.user_idx != r.neighbor_idx for r in one)
 
 
+def test_user_knn_blocked_pool_matches_broadcast_pool(spark, tiny_dir):
+    prep = prepared(spark, tiny_dir)
+    users = prep.users.select("user_idx")
+    pool = users
+    one = user_cf.user_knn(spark, users, prep.history, pool, 20)
+    nnz = prep.history.join(pool, "user_idx", "left_semi").count()
+    many = user_cf.user_knn(spark, users, prep.history, pool, 20, max_pool_entries=max(1, nnz // 4))
+    cols = ["user_idx", "neighbor_idx", "sim_fp", "rank"]
+    assert one.count() > 0
+    assert one.select(*cols).exceptAll(many.select(*cols)).isEmpty()
+    assert many.select(*cols).exceptAll(one.select(*cols)).isEmpty()
+
+
 def test_metric_fixture_at_k3(spark):
     recs = spark.createDataFrame(
         [(0, 1, 1), (0, 2, 2), (0, 3, 3), (1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 4, 1)],
