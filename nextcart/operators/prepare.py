@@ -33,11 +33,19 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
+def orders_of_set(orders: DataFrame, eval_set: str) -> DataFrame:
+    """(order_id, user_id), one row per order of one eval set.
+
+    The filter runs first, so it reaches the Parquet scan, and the de-duplication then
+    works on two integer columns, which a hash aggregation with a map-side partial step
+    handles without sorting.
+    """
+    return distinct_orders(orders.filter(F.col("eval_set") == eval_set).select("order_id", "user_id"))
+
+
 def prior_lines(orders: DataFrame, prior: DataFrame, products: DataFrame) -> DataFrame:
     """Lines of prior orders on known products, repeats kept, with the order's user."""
-    prior_orders = distinct_orders(orders.select("order_id", "user_id", "eval_set")).filter(
-        F.col("eval_set") == "prior"
-    ).select("order_id", "user_id")
+    prior_orders = orders_of_set(orders, "prior")
     return (
         prior.join(prior_orders, "order_id")
         .join(products.select("product_id"), "product_id", "left_semi")
@@ -100,9 +108,7 @@ def item_vocabulary(catalog: DataFrame, products: DataFrame) -> DataFrame:
 
 def label_pairs(orders: DataFrame, train: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct (user_id, product_id, item_idx) of each user's train-order lines in the catalog."""
-    train_orders = distinct_orders(orders.select("order_id", "user_id", "eval_set")).filter(
-        F.col("eval_set") == "train"
-    ).select("order_id", "user_id")
+    train_orders = orders_of_set(orders, "train")
     return (
         train.select("order_id", "product_id")
         .join(train_orders, "order_id")
