@@ -251,8 +251,7 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
         written = spark.read.parquet(join_path(out_dir, "shards"))
         written.filter(F.col("kind") == "user").select("user_idx", "emb", "m", "v").write.mode("overwrite").parquet(
             join_path(out_dir, "users"))
-        new_state, n_examples, loss = neural.average_shared(
-            written.filter(F.col("kind") == "shared").collect(), state)
+        new_state, n_examples, loss = neural.average_shared(written.filter(F.col("kind") == "shared"), state)
         neural.shared_to_frame(spark, new_state).write.mode("overwrite").parquet(join_path(out_dir, "shared"))
         users_now = spark.read.parquet(join_path(out_dir, "users"))
         recs = neural.score_users(spark, users_now.join(val_sample, "user_idx", "left_semi"), new_state, config, K)
@@ -462,7 +461,7 @@ def _one_epoch(spark: SparkSession, store: PreparedStore, folder: str, seed: int
     neural.train_epoch(spark, examples, user_state, state, config, 1).write.mode("overwrite").parquet(
         join_path(folder, "shards"))
     written = spark.read.parquet(join_path(folder, "shards"))
-    new_state, n_examples, loss = neural.average_shared(written.filter(F.col("kind") == "shared").collect(), state)
+    new_state, n_examples, loss = neural.average_shared(written.filter(F.col("kind") == "shared"), state)
     users = written.filter(F.col("kind") == "user").select("user_idx", "emb", "m", "v")
     return config, new_state, users, n_examples, loss
 

@@ -120,7 +120,8 @@ def test_neural_training_learns_planted_preferences(spark):
     for epoch in range(1, 31):
         examples = neural.negative_sampling(positives, n_items, 4, 42, epoch)
         out = neural.train_epoch(spark, examples, user_state, state, config, epoch).collect()
-        state, n, loss = neural.average_shared([r for r in out if r.kind == "shared"], state)
+        shared_rows = spark.createDataFrame([r for r in out if r.kind == "shared"], neural.SHARD_OUT_SCHEMA)
+        state, n, loss = neural.average_shared(shared_rows, state)
         user_state = spark.createDataFrame([(r.user_idx, r.emb, r.m, r.v) for r in out if r.kind == "user"],
                                            neural.USER_STATE_SCHEMA)
         assert n == 600
@@ -129,3 +130,20 @@ def test_neural_training_learns_planted_preferences(spark):
     recs = neural.score_users(spark, user_state, state, config, 4).collect()
     hits = sum(1 for r in recs if r.item_idx // 4 == r.user_idx % 3)
     assert hits / len(recs) > 0.6
+
+
+def test_shared_average_is_example_weighted(spark):
+    config = neural.NcfConfig(embedding_dim=2, hidden_dims=(3,))
+    template = neural.init_shared(config, 4)
+    size = template.flat().size
+    rng = np.random.default_rng(7)
+    states = [rng.normal(size=size) for _ in range(3)]
+    counts = [5, 0, 15]
+    rows = [("shared", -1, s.tolist(), None, None, n, float(n), 2 + i) for i, (s, n) in enumerate(zip(states, counts))]
+    shard_rows = spark.createDataFrame(rows, neural.SHARD_OUT_SCHEMA)
+    state, n, loss = neural.average_shared(shard_rows, template)
+    want = (states[0] * 5 + states[2] * 15) / 20
+    assert n == 20
+    assert loss == pytest.approx(1.0)
+    assert np.allclose(state.flat(), want, rtol=1e-12, atol=1e-12)
+    assert state.step == template.step + 4
