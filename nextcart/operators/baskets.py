@@ -181,3 +181,52 @@ def segment_box_stats(sized: DataFrame) -> DataFrame:
         .agg(F.sum(((size < F.col("lo")) | (size > F.col("hi"))).cast("bigint")).alias("n_outliers"))
         .select("segment", "lo", "q1", "median", "q3", "hi", "n_outliers")
     )
+
+
+def user_purchase_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per-user frequency, recency and basket features, one row per user of ``orders``.
+
+    ``orders`` holds order_id, user_id, eval_set, order_number and days_since_prior_order
+    (stored copies of an order are identical and collapse); ``lines`` are prior lines with
+    user_id, product_id and reordered. Columns:
+
+    * n_orders, n_prior_orders: distinct orders over every eval set, and prior ones;
+    * mean_days_between: mean gap in days over the user's orders (null and NaN skipped);
+    * recency_days: the gap before the user's latest order (highest order_number, then
+      order_id), the order a recommendation is for; null when not recorded;
+    * n_prior_lines, n_distinct_products: prior lines (repeats counted) and products;
+    * mean_basket_size: prior lines per prior order; reorder_ratio: share of prior lines
+      flagged as reorders.
+
+    Both sides aggregate per user with map-side partial steps before the shuffle; the
+    two per-user tables then meet in one join on user_id.
+    """
+    days = F.col("days_since_prior_order").cast("double")
+    gap = F.when(F.isnan(days), F.lit(None).cast("double")).otherwise(days)
+    distinct = orders.select(
+        "order_id", "user_id", "eval_set", "order_number", gap.alias("gap")
+    ).distinct()
+    per_user_orders = distinct.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count(F.when(F.col("eval_set") == "prior", 1)).alias("n_prior_orders"),
+        F.avg("gap").alias("mean_days_between"),
+        F.max(F.struct("order_number", "order_id", "gap")).alias("_latest"),
+    )
+    per_user_lines = lines.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_prior_lines"),
+        F.count_distinct("product_id").alias("n_distinct_products"),
+        F.avg(F.col("reordered").cast("double")).alias("reorder_ratio"),
+    )
+    joined = per_user_orders.join(per_user_lines, "user_id", "left")
+    n_lines = F.coalesce(F.col("n_prior_lines"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "user_id",
+        F.col("n_orders").cast("bigint"),
+        F.col("n_prior_orders").cast("bigint"),
+        F.col("mean_days_between").cast("double"),
+        F.col("_latest.gap").alias("recency_days"),
+        n_lines.alias("n_prior_lines"),
+        F.coalesce(F.col("n_distinct_products"), F.lit(0)).cast("bigint").alias("n_distinct_products"),
+        F.try_divide(n_lines.cast("double"), F.col("n_prior_orders")).alias("mean_basket_size"),
+        F.col("reorder_ratio").cast("double"),
+    )

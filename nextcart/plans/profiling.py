@@ -212,6 +212,39 @@ FROM labels l LEFT JOIN c ON l.segment = c.segment CROSS JOIN tot
 """
 
 
+def user_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user frequency, recency, basket size and reorder features for every user."""
+    orders = _orders(spark, data_dir, ["order_id", "user_id", "eval_set", "order_number", "days_since_prior_order"])
+    lines = _lines(spark, data_dir, ["order_id", "product_id", "reordered"])
+    return baskets.user_purchase_features(orders, lines)
+
+
+USER_PURCHASE_FEATURES_SQL = PRIOR_LINES_SQL + """,
+o AS (
+  SELECT DISTINCT order_id, user_id, eval_set, order_number,
+         CASE WHEN isnan(days_since_prior_order) THEN NULL ELSE CAST(days_since_prior_order AS DOUBLE) END AS gap
+  FROM basket_orders),
+latest AS (
+  SELECT user_id, gap FROM (
+    SELECT user_id, gap, row_number() OVER (PARTITION BY user_id ORDER BY order_number DESC, order_id DESC) AS rn
+    FROM o) WHERE rn = 1),
+ou AS (
+  SELECT user_id, count(*) AS n_orders, count(*) FILTER (WHERE eval_set = 'prior') AS n_prior_orders,
+         avg(gap) AS mean_days_between
+  FROM o GROUP BY user_id),
+lu AS (
+  SELECT user_id, count(*) AS n_lines, count(DISTINCT product_id) AS n_products,
+         avg(CAST(reordered AS DOUBLE)) AS reorder_ratio
+  FROM prior_lines GROUP BY user_id)
+SELECT ou.user_id, ou.n_orders, ou.n_prior_orders, ou.mean_days_between, latest.gap AS recency_days,
+       coalesce(lu.n_lines, 0)::BIGINT AS n_prior_lines, coalesce(lu.n_products, 0)::BIGINT AS n_distinct_products,
+       CASE WHEN ou.n_prior_orders = 0 THEN NULL
+            ELSE coalesce(lu.n_lines, 0) / ou.n_prior_orders END AS mean_basket_size,
+       lu.reorder_ratio
+FROM ou JOIN latest ON ou.user_id = latest.user_id LEFT JOIN lu ON ou.user_id = lu.user_id
+"""
+
+
 def product_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior lines per product."""
     return prepare.product_purchase_counts(_lines(spark, data_dir))

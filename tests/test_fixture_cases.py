@@ -199,3 +199,28 @@ def test_metrics_agree_with_ranking_evaluator(spark):
         ev = RankingEvaluator(metricName=name, k=3, predictionCol="prediction", labelCol="label")
         assert ev.evaluate(joined) == pytest.approx(value, abs=1e-9), name
     assert math.isfinite(ours.map_at_k)
+
+
+def test_user_purchase_features_by_hand(spark):
+    from nextcart.operators.baskets import user_purchase_features
+
+    # Made-up orders for the test: user 1 has a stored copy of an order, a NaN gap and a
+    # latest train order; user 2 has one prior order without lines and a test order.
+    orders = spark.createDataFrame([
+        (10, 1, "prior", 1, None), (11, 1, "prior", 2, 7.0), (11, 1, "prior", 2, 7.0),
+        (12, 1, "prior", 3, float("nan")), (13, 1, "train", 4, 3.0),
+        (20, 2, "prior", 1, None), (21, 2, "test", 2, 30.0),
+    ], "order_id bigint, user_id bigint, eval_set string, order_number smallint, days_since_prior_order float")
+    lines = spark.createDataFrame([
+        (10, 1, 100, 0), (10, 1, 101, 0), (11, 1, 100, 1), (11, 1, 100, 1), (12, 1, 102, 0),
+    ], "order_id bigint, user_id bigint, product_id bigint, reordered tinyint")
+    got = {r.user_id: r for r in user_purchase_features(orders, lines).collect()}
+    one, two = got[1], got[2]
+    assert (one.n_orders, one.n_prior_orders, one.n_prior_lines, one.n_distinct_products) == (4, 3, 5, 3)
+    assert one.mean_days_between == pytest.approx(5.0)
+    assert one.recency_days == 3.0
+    assert one.mean_basket_size == pytest.approx(5 / 3)
+    assert one.reorder_ratio == pytest.approx(0.4)
+    assert (two.n_orders, two.n_prior_orders, two.n_prior_lines, two.n_distinct_products) == (2, 1, 0, 0)
+    assert two.recency_days == 30.0 and two.mean_days_between == 30.0
+    assert two.mean_basket_size == 0.0 and two.reorder_ratio is None

@@ -32,6 +32,7 @@ CASES = [
     (profiling.orders_by_hour, profiling.ORDERS_BY_HOUR_SQL),
     (profiling.segment_users, profiling.SEGMENT_USERS_SQL),
     (profiling.segment_distribution, profiling.SEGMENT_DISTRIBUTION_SQL),
+    (profiling.user_purchase_features, profiling.USER_PURCHASE_FEATURES_SQL),
     (profiling.product_purchase_counts, profiling.PRODUCT_PURCHASE_COUNTS_SQL),
     (profiling.top_products, profiling.TOP_PRODUCTS_SQL),
     (profiling.department_purchases, profiling.DEPARTMENT_PURCHASES_SQL),
