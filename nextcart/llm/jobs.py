@@ -6,11 +6,13 @@ piece; lengths count code points and hashes are lower-case hex unless said other
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextcart.llm import packing, quality, secret_scan, shuffle
-from nextcart.llm.common import read_table, whole_text
+from nextcart.llm import packing, pseudonyms, quality, secret_scan, shingle_join, shuffle, source_mix, web_archive
+from nextcart.llm.common import read_table, scratch, whole_text
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,34 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(docs, packing.default_tokenizer())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, then read each back through the capture index: what was stored, and how."""
+    pages = read_table(spark, data_dir, "pages")
+    folder = web_archive.archive_pages(pages, scratch(spark, "web-archive"))
+    return web_archive.read_captures(pages, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a model sees how often, and in which block, once small sources count for more."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return source_mix.mix_sources(docs, seed=17).select("doc_id", "source", "_mix.*")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal numbers, dates and names of mailboxes.
+
+    The key comes from the setting ``spark.nextcart.pseudonym.key``. Where that is unset,
+    a new key links equal values within this run only.
+    """
+    key = spark.conf.get("spark.nextcart.pseudonym.key", None) or secrets.token_hex(32)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise_documents(docs, key.encode()).select(
+        "doc_id", "text", F.col("_replaced").alias("replaced"))
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies: documents connected by 90 % of shared three-word shingles."""
+    return shingle_join.link_documents(read_table(spark, data_dir, "documents"), size=3, percent=90)

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 #: Common words of English, French, German and Spanish that run through any prose.
 ANCHORS = [
-    "the", "of", "is", "that", "was",
-    "le", "la", "les", "des", "est",
-    "der", "die", "das", "und", "ist",
-    "el", "los", "las", "del", "es",
+    "the", "of", "and", "to", "in", "is", "that", "by", "for", "are", "as",
+    "le", "la", "les", "de", "des", "et", "est", "un", "une", "dans", "que",
+    "der", "die", "das", "und", "ist", "den", "von", "zu", "mit", "auf", "nicht",
+    "el", "los", "las", "del", "es", "una", "por", "con", "para", "se",
 ]
 #: Content words in a chain, and how many words after the anchor may hold them.
-CHAIN, REACH = 3, 6
+CHAIN, REACH = 2, 6
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
