@@ -36,8 +36,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the sources are even enough; none is dropped."""
-    return source_mix.mix_sources(docs, seed=17).select(docs.columns)
+    """Repeat documents of small sources until the sources are even enough, and put all in mixed order."""
+    order = ["_mix.block", "_mix.place", "doc_id"]
+    mixed = source_mix.mix_sources(docs, seed=17)
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
