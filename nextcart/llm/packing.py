@@ -14,6 +14,7 @@ task holds one block, whatever the size of its partition.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +37,6 @@ SENTENCE_CUT, INNER_CUT = 4.0, 24.0
 INNER_STEP = 64
 #: Tokens that are planned at once.
 BLOCK = 1 << 20
-#: Words whose ids a task remembers.
-REMEMBERED = 600_000
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
@@ -46,39 +46,39 @@ PIECES = T.StructType([
 ])
 _ARROW = pa.schema([pa.field(f.name, pa.binary() if f.name == "ids" else pa.int64()) for f in PIECES.fields])
 
-_BLANK_RUN = re.compile(r" \s|\s ")
+#: How byte-level BPE parts a text before merging: endings, words, numbers, signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """Token ids of texts, as little-endian unsigned 32-bit bytes, with a memory for words.
+def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary as bytes: printable characters stand for themselves, others lie from 256 up."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
 
-    For byte-level BPE, which never joins characters across a single space into one token.
-    Texts with other white space beside a space are encoded whole.
+
+class TextEncoder:
+    """Token ids of texts, as little-endian unsigned 32-bit bytes.
+
+    For byte-level BPE with ids in the order of its merges, which can be encoded by rank,
+    several times as fast as by the tokenizer's list of merges. Texts with a special token's
+    name in them go through the tokenizer itself.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {}
-        new = list(words)
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = array("I", encoded.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, all of them of moderate length together."""
-        split = [None if _BLANK_RUN.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None
-                 for t in texts]
-        words = set().union(*[s for s in split if s is not None])
-        missing = words - self.known.keys()
-        if missing:
-            self._learn(words if len(self.known) + len(missing) > REMEMBERED else missing)
-        whole = {i: array("I", self.tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes()
-                 for i, s in enumerate(split) if s is None}
-        known = self.known.__getitem__
-        return [whole[i] if s is None else b"".join(map(known, s)) for i, s in enumerate(split)]
+        told = json.loads(definition)
+        if told["model"]["type"] != "BPE" or (told["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+            raise ValueError("packing takes a byte-level BPE tokenizer")
+        self.special = [t["content"] for t in told["added_tokens"]]
+        ranks = {t: i for t, i in told["model"]["vocab"].items() if t not in self.special}
+        self.by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=_byte_ranks(ranks), special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.by_rank.encode_ordinary(text)).tobytes()
 
 
 def sentence_tables(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
@@ -182,9 +182,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
     definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokenizer(definition.value)
-        stream = _Stream(TaskContext.get().partitionId() << 32, *sentence_tables(words.tokenizer), window)
+        encoder = TextEncoder(definition.value)
+        stream = _Stream(TaskContext.get().partitionId() << 32, *sentence_tables(encoder.tokenizer), window)
 
         def out(last: bool) -> Iterator[pa.RecordBatch]:
             columns = list(zip(*stream.cut(last)))
@@ -192,13 +191,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), words.encode(texts)):
-                    stream.add(doc_id, np.frombuffer(ids + end_id.to_bytes(4, "little"), "<u4"))
-                    if stream.held >= BLOCK:
-                        yield from out(last=False)
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                ids = encoder.encode(text.as_py() or "") + end_id.to_bytes(4, "little")
+                stream.add(doc_id.as_py(), np.frombuffer(ids, "<u4"))
+                if stream.held >= BLOCK:
+                    yield from out(last=False)
         yield from out(last=True)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
