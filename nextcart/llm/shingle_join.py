@@ -32,6 +32,8 @@ from nextcart.llm.components import connected_components
 
 #: Counters of shingle use. They only order shingles, so sharing one costs time, not links.
 COUNTERS, PARTS = 1 << 20, 256
+#: Bits that tell which texts are to be compared.
+BITS = 1 << 25
 REMEMBERED = 1_000_000
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -134,10 +136,37 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col("n_a") + F.col("n_b"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _texts(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The texts (doc_id, text) of the documents asked for (doc_id).
+
+    A bitmap of fixed size, in which each id asked for sets one bit, leaves out most of the
+    others where they are read, before any text is moved.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    # Spark's bitmap functions count from 1.
+    parts = asked.groupBy(F.bitmap_bucket_number(slot + 1).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1)).alias("bits")).collect()
+    bits = np.zeros((BITS // 32768, 4096), np.uint8)
+    for row in parts:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    asked_bits = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def may_be_asked(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False)
+        return pa.array((asked_bits.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    some = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    some = some.filter(F.arrow_udf(may_be_asked, T.BooleanType())(slot))
+    return some.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """Of pairs (a, b) of documents, those that link."""
-    first = texts.select(F.col("class_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("class_id").alias("b"), F.col("text").alias("text_b"))
+    pairs = written(pairs, folder, "pairs")
+    asked = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    texts = written(_texts(docs, asked), folder, "texts")
+    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, last, other = _WordNumbers(), None, None
@@ -151,7 +180,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                 keep.append(100 * shared >= percent * (len(own) + len(other) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    linked = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+    return written(linked.mapInArrow(verify, "a long, b long"), folder, "links")
 
 
 def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -175,27 +205,22 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     heads = members.filter("class_id = group_id").select(F.col("group_id").alias("doc_id"))
     posts = filled.join(heads, "doc_id").dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("group_id"), "n", F.posexplode("prefix").alias("at", "shingle"))
-    hubs = posts.groupBy("shingle").agg(F.count("*").alias("uses"), F.min(F.struct("at", "group_id", "n")).alias("hub"))
-    met = written(posts.join(hubs.filter("uses > 1"), "shingle").select(
-        "shingle", "group_id", "n", "at", "hub", "uses"), folder, "met")
-
-    # The texts that may be compared: members of groups that met another or have several members.
-    asked = members.join(met.select("group_id").distinct(), "group_id", "left_semi").unionByName(
-        members.filter("members > 1")).select("class_id").distinct()
-    texts = written(docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").join(asked, "class_id", "left_semi")
-                    .dropDuplicates(["class_id"]), folder, "texts")
+    shared = posts.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1").select("shingle")
+    met = written(posts.join(shared, "shingle"), folder, "met")
+    hubs = met.groupBy("shingle").agg(F.min(F.struct("at", "group_id", "n")).alias("hub"))
+    met = met.join(hubs, "shingle")
 
     stars = met.select(F.col("group_id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"),
                        F.col("hub.group_id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.at").alias("at_b"))
     pairs = stars.filter((F.col("a") != F.col("b")) & _may_link(percent)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(
         members.filter("class_id != group_id").select(F.col("group_id").alias("a"), F.col("class_id").alias("b"))).distinct()
-    links = written(_verified(pairs, texts, size, percent), folder, "links")
+    links = _verified(pairs, docs, size, percent, f"{folder}/first")
     found = connected_components(links, f"{folder}/first")
 
     rest = written(_unconnected(met, members, found, percent), folder, "rest")
     if not rest.isEmpty():
-        more = written(_verified(rest, texts, size, percent), folder, "more")
+        more = _verified(rest, docs, size, percent, f"{folder}/second")
         if not more.isEmpty():
             found = connected_components(links.unionByName(more), f"{folder}/second")
     named = classes.join(found, classes["class_id"] == found["node"], "left").select(
