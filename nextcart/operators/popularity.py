@@ -44,13 +44,16 @@ def list_column(entries: list[tuple[int, int, float]]) -> F.Column:
 
 
 def popularity_recommend(users: DataFrame, ranking: DataFrame, k: int, user_col: str = "user_idx",
-                         zero_scores: bool = False) -> DataFrame:
-    """(user, item_idx, score, rank): the same top-k list for every user.
+                         zero_scores: bool = False, depth_col: str | None = None) -> DataFrame:
+    """(user, item_idx, score, rank): the same top-k list for every user, cut to ``depth_col`` if given.
 
     The list is hoisted: k rows are read once and attached to each user as a literal,
     with no join. Scores are the buyer counts, or 0.0 for the cold-start fallback.
     """
     top = [(r, i, 0.0 if zero_scores else float(n)) for r, i, n in top_list(ranking, k)]
-    return users.select(user_col, F.explode(list_column(top)).alias("e")).select(
+    entries = list_column(top)
+    if depth_col:
+        entries = F.slice(entries, F.lit(1), F.least(F.col(depth_col), F.lit(len(top))).cast("int"))
+    return users.select(user_col, F.explode(entries).alias("e")).select(
         user_col, F.col("e.item_idx").alias("item_idx"), F.col("e.score").alias("score"), F.col("e.rank").alias("rank")
     )

@@ -17,12 +17,13 @@ Definitions used throughout the library:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcart.operators.indexing import DEFAULT_ROWS_PER_BUCKET, dense_index
+from nextcart.session import run_folder, written
 from nextcart.sources.tables import BasketTables
 
 DEFAULT_TOP_N = 3000
@@ -199,22 +200,56 @@ class Prepared:
         return self._n_items
 
 
-def prepare(tables: BasketTables, top_n: int = DEFAULT_TOP_N, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Prepared:
-    """Build the prepared dataset from raw tables.
+class PreparedTables(Prepared):
+    """The prepared dataset of a folder of raw tables, each part built when it is first used.
 
-    The catalog (at most ``top_n`` rows), the user vocabulary and X are each read by
-    several later stages, so they are persisted (memory, spilling to disk); a lost block
-    is recomputed from its lineage. Label pairs and the truth stay lazy.
+    The catalog, the user vocabulary and X are read by several later stages. Each is written
+    once below the shared checkpoint folder and read back from there, so a lost executor
+    costs no rework, nothing stays cached, and another run reads the raw tables anew.
     """
-    orders = tables.table("basket_orders", ["order_id", "user_id", "eval_set"])
-    products = tables.table("products", ["product_id", "product_name"])
-    lines = prior_lines(orders, tables.table("order_products_prior", ["order_id", "product_id"]), products)
-    catalog = top_n_catalog(lines, top_n).persist(StorageLevel.MEMORY_AND_DISK)
-    items = item_vocabulary(catalog, products)
-    pairs = label_pairs(orders, tables.table("order_products_train", ["order_id", "product_id"]), catalog)
-    users = user_vocabulary(pairs, rows_per_bucket).persist(StorageLevel.MEMORY_AND_DISK)
-    history = interaction_matrix(prior_history(lines, catalog, users), users, catalog).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    truth = encoded_pairs(pairs, users)
-    return Prepared(lines, catalog, items, pairs, users, history, truth)
+
+    def __init__(self, tables: BasketTables, top_n: int, rows_per_bucket: int):
+        self._tables, self._top_n, self._rows_per_bucket = tables, top_n, rows_per_bucket
+        self._folder = run_folder(tables.spark, "prepared")
+
+    @cached_property
+    def _orders(self) -> DataFrame:
+        return self._tables.table("basket_orders", ["order_id", "user_id", "eval_set"])
+
+    @cached_property
+    def _products(self) -> DataFrame:
+        return self._tables.table("products", ["product_id", "product_name"])
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return prior_lines(self._orders, self._tables.table("order_products_prior", ["order_id", "product_id"]), self._products)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return written(top_n_catalog(self.lines, self._top_n), self._folder, "catalog")
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return item_vocabulary(self.catalog, self._products)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return label_pairs(self._orders, self._tables.table("order_products_train", ["order_id", "product_id"]), self.catalog)
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return written(user_vocabulary(self.pairs, self._rows_per_bucket), self._folder, "users")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        purchases = prior_history(self.lines, self.catalog, self.users)
+        return written(interaction_matrix(purchases, self.users, self.catalog), self._folder, "history")
+
+    @cached_property
+    def truth(self) -> DataFrame:
+        return encoded_pairs(self.pairs, self.users)
+
+
+def prepare(tables: BasketTables, top_n: int = DEFAULT_TOP_N, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Prepared:
+    """The prepared dataset of raw tables; nothing runs until a part of it is used."""
+    return PreparedTables(tables, top_n, rows_per_bucket)

@@ -96,7 +96,8 @@ def serve_filtered(spark: SparkSession, requests: DataFrame, prep: Prepared, sim
     ranking = ranking if ranking is not None else popularity.popularity_ranking(prep.history, prep.catalog)
     unknown = per_user.join(prep.users, "user_id", "left_anti")
     unknown_depth = unknown.agg(F.max("depth")).first()[0] or 0
-    cold = popularity.popularity_recommend(unknown, ranking, unknown_depth, user_col="user_id", zero_scores=True)
+    cold = popularity.popularity_recommend(unknown, ranking, unknown_depth, user_col="user_id", zero_scores=True,
+                                           depth_col="depth")
     cold_cands = cold.select("user_id", "item_idx", "score", F.col("rank").alias("pos"))
 
     cands = known_cands.unionByName(cold_cands).join(

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from nextcart.operators import baskets, metrics, prepare, split
 from nextcart.operators.prepare import Prepared
+from nextcart.plans import profiling
 from nextcart.plans.common import SEED, prepared
 from nextcart.plans.oracle_sql import PREPARED_CTES, with_ctes
+from nextcart.session import join_path, run_folder, written
+from nextcart.sources import reports
 from nextcart.sources.tables import BasketTables
 
 USER_CF_SAMPLE = 3000
@@ -157,10 +160,27 @@ def split_summary_of(prep: Prepared, pairs: DataFrame, seed: int = SEED) -> Data
     )
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users and pairs per split with ratio, seed, catalog size and coverage."""
+def write_split_metadata(spark: SparkSession, data_dir: str, summary: DataFrame, folder: str, seed: int = SEED) -> None:
+    """The split's seed, ratios and sizes with the fingerprint of the raw tables, as one JSON document."""
+    rows = reports.rows_of(summary)
+    first = rows[0] if rows else {}
+    reports.write_json_report(spark, {
+        "seed": seed,
+        "ratios": dict(zip(split.SPLITS, split.DEFAULT_RATIOS)),
+        "splits": rows,
+        "fingerprint": reports.rows_of(profiling.dataset_fingerprint(spark, data_dir)),
+        "n_items": first.get("n_items", 0),
+        "coverage": first.get("coverage", 0.0),
+    }, join_path(folder, "split_metadata"))
+
+
+def split_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Users and pairs per split with ratio, seed, catalog size and coverage, also written as JSON."""
     prep = prepared(spark, data_dir)
-    return split_summary_of(prep, split_pairs_of(spark, data_dir, prep))
+    out = out_dir or run_folder(spark, "split-summary")
+    summary = written(split_summary_of(prep, split_pairs_of(spark, data_dir, prep)), out, "summary")
+    write_split_metadata(spark, data_dir, summary, out)
+    return summary
 
 
 def neighbor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from functools import reduce
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,17 +44,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     pairs = preparation.split_pairs_of(spark, data_dir, prep, splits)
     stores.save_prepared(PreparedStore(prep.users, prep.items, prep.history, pairs), out)
     store = stores.load_prepared(spark, out)
-    summary = preparation.split_summary_of(prep, store.pairs, seed)
-    document = {
-        "seed": seed,
-        "ratios": dict(zip(split.SPLITS, split.DEFAULT_RATIOS)),
-        "splits": reports.rows_of(summary),
-        "fingerprint": reports.rows_of(profiling.dataset_fingerprint(spark, data_dir)),
-    }
-    first = document["splits"][0] if document["splits"] else {}
-    document["n_items"] = first.get("n_items", 0)
-    document["coverage"] = first.get("coverage", 0.0)
-    reports.write_json_report(spark, document, join_path(out, "split_metadata"))
+    preparation.write_split_metadata(spark, data_dir, preparation.split_summary_of(prep, store.pairs, seed), out, seed)
     return (
         store.pairs.join(store.users, "user_idx")
         .join(F.broadcast(store.catalog), "item_idx")
@@ -211,12 +202,17 @@ def fit_svd_model(spark: SparkSession, data_dir: str, prepared_dir: str | None =
 
 # ---------------------------------------------------------------- neural CF
 
-def _checkpointed_state(spark: SparkSession, folder: str) -> dict | None:
-    """The progress document of the last completed epoch, or None."""
-    try:
-        return stores.read_params(spark, join_path(folder, "progress"))
-    except AnalysisException:
-        return None
+def _checkpointed_state(spark: SparkSession, folder: str, epochs: int) -> dict | None:
+    """The progress document of the last completed epoch, or None.
+
+    Each epoch has a document of its own, so a stop while one is written leaves the others.
+    """
+    for epoch in range(epochs, 0, -1):
+        try:
+            return stores.read_params(spark, join_path(folder, f"progress={epoch}"))
+        except (AnalysisException, JSONDecodeError):
+            continue
+    return None
 
 
 def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: neural.NcfConfig | None = None,
@@ -231,7 +227,7 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
     val_sample = split.sample_users(store.split_users("validation"), "user_idx", NCF_VAL_SAMPLE, seed, "ncf_validation")
     val_truth = store.truth("validation").join(val_sample, "user_idx", "left_semi")
 
-    progress = _checkpointed_state(spark, folder)
+    progress = _checkpointed_state(spark, folder, epochs)
     if progress is None:
         epoch_dir = join_path(folder, "epoch=0")
         neural.shared_to_frame(spark, neural.init_shared(config, n_items)).write.mode("overwrite").parquet(
@@ -266,7 +262,7 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
             "best_recall": recall if improved else progress["best_recall"],
             "since_best": 0 if improved else progress["since_best"] + 1,
         }
-        stores.write_params(spark, progress, join_path(folder, "progress"))
+        stores.write_params(spark, progress, join_path(folder, f"progress={epoch}"))
     history = spark.createDataFrame(
         [(r["epoch"], r["loss"], r["recall_at_k"], r["ndcg_at_k"]) for r in progress["history"]],
         "epoch int, loss double, recall_at_k double, ndcg_at_k double",

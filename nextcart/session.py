@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "nextcart") -> SparkSession:
@@ -35,6 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        # Tasks run in this process, so a temporary folder of this machine is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nextcart-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir or call "
@@ -57,6 +62,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/nextcart-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table below a run's shared folder and read it back, which cuts its lineage."""
+    path = join_path(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     if "://" in base:
@@ -76,7 +88,6 @@ def ship_package(spark: SparkSession) -> None:
     deployment that installs the package on every executor makes this a no-op.
     """
     import shutil
-    import tempfile
 
     import nextcart
 

@@ -1,4 +1,4 @@
-"""Hand-worked cases: a two-user, four-item model, metric edges, cosine, truncation and padding."""
+"""Hand-worked cases: a small shop, metric edges, cosine, truncation and padding."""
 
 from __future__ import annotations
 
@@ -20,61 +20,67 @@ def _sim_table(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def two_users(spark):
-    """Similarity, history (user 1 bought nothing), vocabularies and a popularity ranking."""
-    sim = _sim_table(spark, [(0, 0, 1.0), (0, 1, 0.5), (1, 0, 0.5), (1, 1, 1.0),
-                             (2, 2, 1.0), (2, 3, 0.2), (3, 2, 0.2), (3, 3, 1.0)])
-    history = spark.createDataFrame([(0, 0)], "user_idx int, item_idx int")
-    users = spark.createDataFrame([(0, 10), (1, 20)], "user_idx int, user_id bigint")
-    catalog = spark.createDataFrame([(0, 100, 1), (1, 200, 1), (2, 300, 1), (3, 400, 1)],
+def small_shop(spark):
+    """Five products, a customer who bought two of them, one who bought none, and a ranking."""
+    pairs = {(0, 4): 0.6, (1, 3): 0.3}
+    sim = _sim_table(spark, [(i, i, 1.0) for i in range(5)]
+                     + [(a, b, s) for (i, j), s in pairs.items() for a, b in ((i, j), (j, i))])
+    history = spark.createDataFrame([(0, 0), (0, 3)], "user_idx int, item_idx int")
+    users = spark.createDataFrame([(0, 71), (1, 58)], "user_idx int, user_id bigint")
+    catalog = spark.createDataFrame([(i, p, 6 - i) for i, p in enumerate([905, 310, 77, 642, 518])],
                                     "item_idx int, product_id bigint, n_purchases bigint")
-    ranking = spark.createDataFrame([(1, 3, 4), (2, 2, 3), (3, 1, 2), (4, 0, 1)],
+    ranking = spark.createDataFrame([(1, 2, 9), (2, 4, 7), (3, 0, 5), (4, 3, 3), (5, 1, 2)],
                                     "rank int, item_idx int, n_buyers bigint")
     items = catalog.select("item_idx", "product_id", F.lit("name").alias("product_name"))
-    prep = Prepared(None, catalog, items, None, users, history, None)
-    return sim, history, users, catalog, ranking, prep
+    return sim, history, users, ranking, Prepared(None, catalog, items, None, users, history, None)
 
 
 @pytest.mark.parametrize("method", ["broadcast", "join"])
-def test_item_scores_of_known_and_empty_users(spark, two_users, method):
-    sim, history, users, *_ = two_users
-    scores = item_cf.item_cf_scores(spark, users, history, sim, 4, method)
-    got = {(r.user_idx, r.item_idx): r.score for r in scores.collect()}
-    assert got[(0, 0)] == pytest.approx(1.0, abs=1e-6)
-    assert got[(0, 1)] == pytest.approx(0.5, abs=1e-6)
-    assert (0, 2) not in got and (0, 3) not in got
-    assert not any(u == 1 for u, _ in got)
-
-
-def test_known_user_top_two_and_unknown_user_fallback(spark, two_users):
-    sim, _, _, _, ranking, prep = two_users
-    requests = spark.createDataFrame([(10,), (999,)], "user_id bigint")
-    rows = {(r.user_id, r.rank): (r.product_id, r.score) for r in recommend(spark, requests, prep, sim, 2, ranking).collect()}
-    assert rows[(10, 1)] == (100, pytest.approx(1.0))
-    assert rows[(10, 2)] == (200, pytest.approx(0.5))
-    assert rows[(999, 1)] == (400, 0.0)
-    assert rows[(999, 2)] == (300, 0.0)
-
-
-def test_list_length_follows_k(spark, two_users):
-    sim, _, _, _, ranking, prep = two_users
-    requests = spark.createDataFrame([(10,)], "user_id bigint")
-    assert recommend(spark, requests, prep, sim, 1, ranking).count() == 1
-
-
-def test_cold_start_only_for_unknown_users(spark, two_users):
-    *_, ranking, prep = two_users
-    requests = spark.createDataFrame([(10,), (20,), (999,), (999,)], "user_id bigint")
-    rows = cold_start_fallback(requests, prep, ranking, 2).collect()
-    assert {r.user_id for r in rows} == {999}
-
-
-def test_popularity_head(spark, two_users):
-    *_, ranking, prep = two_users
-    head = popularity.popularity_top_k(ranking, prep.items, 2).orderBy("rank").collect()
-    assert [r.product_id for r in head] == [400, 300]
-    full = popularity.popularity_top_k(ranking, prep.items, 10).orderBy("rank").collect()
-    assert [r.product_id for r in full] == [400, 300, 200, 100]
+def test_item_scores_add_up_over_purchases(spark, small_shop, method):
+    sim, history, users, *_ = small_shop
+    scores = item_cf.item_cf_scores(spark, users, history, sim, 5, method)
+    got = {(r.user_idx, r.item_idx): round(r.score, 6) for r in scores.collect()}
+    assert got == {(0, 0): 1.0, (0, 3): 1.0, (0, 4): 0.6, (0, 1): 0.3}
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_served_lists_of_a_customer_and_a_stranger(spark, small_shop, k):
+    sim, *_, ranking, prep = small_shop
+    requests = spark.createDataFrame([(71,), (4040,)], "user_id bigint")
+    lists = {71: [], 4040: []}
+    for r in recommend(spark, requests, prep, sim, k, ranking).orderBy("rank").collect():
+        lists[r.user_id].append((r.product_id, round(r.score, 6)))
+    assert lists[71] == [(905, 1.0), (642, 1.0), (518, 0.6)][:k]
+    assert lists[4040] == [(77, 0.0), (518, 0.0), (905, 0.0)][:k]
+
+
+def test_strangers_alone_get_the_popular_list(spark, small_shop):
+    *_, ranking, prep = small_shop
+    requests = spark.createDataFrame([(58,), (71,), (4040,), (4040,)], "user_id bigint")
+    assert {r.user_id for r in cold_start_fallback(requests, prep, ranking, 2).collect()} == {4040}
+
+
+def test_popular_list_ends_with_the_catalog(spark, small_shop):
+    *_, ranking, prep = small_shop
+    whole = popularity.popularity_top_k(ranking, prep.items, 50).orderBy("rank").collect()
+    assert [r.product_id for r in whole] == [77, 518, 905, 642, 310]
+
+
+def test_new_files_in_a_folder_give_new_answers(spark, tmp_path, tiny_dir, small_dir):
+    import os
+    import shutil
+
+    from nextcart.plans.preparation import user_vocabulary
+
+    counts = []
+    for source in (tiny_dir, small_dir):
+        for name in os.listdir(source):
+            if name.startswith(("basket", "order_products", "products")):
+                shutil.copyfile(os.path.join(source, name), tmp_path / name)
+        spark.catalog.refreshByPath(str(tmp_path))
+        counts.append(user_vocabulary(spark, str(tmp_path)).count())
+    assert counts[0] == user_vocabulary(spark, tiny_dir).count()
+    assert counts[1] == user_vocabulary(spark, small_dir).count() != counts[0]
 
 
 @pytest.fixture(scope="module")

@@ -109,7 +109,7 @@ def test_neural_gradients_match_finite_differences():
 def test_neural_training_learns_planted_preferences(spark):
     # Made-up data for the test: users in group g buy items 4g..4g+3 only.
     config = neural.NcfConfig(embedding_dim=8, hidden_dims=(16, 8), dropout=0.0, batch_size=64,
-                              learning_rate=0.02, examples_per_shard=200)
+                              learning_rate=0.02, n_shards=3)
     n_items = 12
     positives = spark.createDataFrame([(u, 4 * (u % 3) + j) for u in range(30) for j in range(4)],
                                       "user_idx int, item_idx int")
