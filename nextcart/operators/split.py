@@ -85,6 +85,21 @@ def stratified_split(users: DataFrame, key: str, stratum: str, seed: int = 42,
     return ranked.withColumn("split", split).drop("_h", "_order", "_pos")
 
 
+def stratified_folds(users: DataFrame, key: str, stratum: str, k: int = 5, seed: int = 42,
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``fold`` (0 to k - 1) to one row per user.
+
+    Users are put in hash order stratum by stratum and dealt to the folds in turn, so fold
+    sizes differ by at most one, over all users and inside each stratum.
+    """
+    names = sorted(r[0] for r in users.select(stratum).distinct().collect()) or [""]
+    ordinal = F.create_map(*[x for i, s in enumerate(names) for x in (F.lit(s), F.lit(i).cast("bigint"))])
+    placed = users.withColumn(
+        "_order", ordinal[F.col(stratum)] * F.lit(1 << HASH_BITS) + seeded_hash(F.col(key), seed, "folds"))
+    ranked = dense_index(placed, "_order", ["_order", key], "_pos", rows_per_bucket)
+    return ranked.withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_order", "_pos")
+
+
 def sample_users(population: DataFrame, key: str, n: int, seed: int = 42, purpose: str = "sample",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Exactly min(n, size) distinct rows of ``population`` without replacement.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextcart.operators import baskets, item_cf, metrics, popularity, user_cf
@@ -132,6 +132,45 @@ FROM dec d LEFT JOIN r ON d.decile = r.decile GROUP BY d.decile
 """
 
 
+def recommendations_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How item-CF recommendations and hits spread over the departments of the catalog."""
+    prep, raw = prepared(spark, data_dir), BasketTables(spark, data_dir)
+    items = prep.catalog.join(raw.table("products", ["product_id", "department_id"]), "product_id").select(
+        "item_idx", "department_id")
+    recs = item_cf_recs(spark, prep).select("user_idx", "item_idx")
+    hits = prep.truth.withColumn("hit", F.lit(1))
+    per_item = recs.join(hits, ["user_idx", "item_idx"], "left").groupBy("item_idx").agg(
+        F.count("*").alias("recommended"), F.count("hit").alias("hits"))
+    counts = items.join(per_item, "item_idx", "left").groupBy("department_id").agg(
+        F.count("*").alias("n_items"), F.coalesce(F.sum("recommended"), F.lit(0)).alias("n_recommended"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("n_hits"))
+    # One row per department is left, so a single window over all of them is small.
+    whole = Window.partitionBy()
+
+    def share(count: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(count), F.sum(count).over(whole)), F.lit(0.0))
+
+    return counts.join(raw.departments, "department_id", "left").select(
+        "department_id", "department", "n_items", "n_recommended", "n_hits",
+        share("n_recommended").alias("share_recommended"), share("n_hits").alias("share_hits"))
+
+
+RECOMMENDATIONS_BY_DEPARTMENT_SQL = with_ctes(PREPARED_CTES, SIMILARITY_CTES, ITEM_CF_RECS_CTES) + """,
+items AS (SELECT c.item_idx, p.department_id FROM catalog c JOIN products p ON c.product_id = p.product_id),
+rows_ AS (
+  SELECT i.department_id, t.item_idx IS NOT NULL AS hit
+  FROM item_recs r JOIN items i ON r.item_idx = i.item_idx
+  LEFT JOIN truth t ON t.user_idx = r.user_idx AND t.item_idx = r.item_idx),
+sizes AS (SELECT department_id, count(*) AS n_items FROM items GROUP BY department_id),
+found AS (SELECT department_id, count(*) AS n_rec, count(*) FILTER (WHERE hit) AS n_hit FROM rows_ GROUP BY department_id)
+SELECT s.department_id, d.department, s.n_items, coalesce(f.n_rec, 0) AS n_recommended, coalesce(f.n_hit, 0) AS n_hits,
+       coalesce(f.n_rec, 0) / (SELECT count(*) FROM rows_) AS share_recommended,
+       coalesce(coalesce(f.n_hit, 0) / nullif((SELECT count(*) FROM rows_ WHERE hit), 0), 0.0) AS share_hits
+FROM sizes s LEFT JOIN found f ON s.department_id IS NOT DISTINCT FROM f.department_id
+LEFT JOIN departments d ON s.department_id = d.department_id
+"""
+
+
 def item_cf_grid_recs(spark: SparkSession, users: DataFrame, history: DataFrame, n_items: int, levels: list[int],
                       k: int = K) -> DataFrame:
     """Top-k lists of item CF for several truncation levels, with a ``top_m`` column.

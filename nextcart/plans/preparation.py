@@ -90,6 +90,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_splits(spark, data_dir, prepared(spark, data_dir)).select("user_id", "segment", "split")
 
 
+def stratified_k_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eval users in five folds of even size for cross-validated tuning, stratified by segment."""
+    segments = _eval_segments(spark, data_dir, prepared(spark, data_dir))
+    return split.stratified_folds(segments, "user_id", "segment", k=5, seed=SEED).select("user_id", "segment", "fold")
+
+
 def user_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0-based index of eval users in user_id order."""
     return prepared(spark, data_dir).users

@@ -20,7 +20,7 @@ from nextcart.plans import evaluation, preparation, profiling
 from nextcart.plans.common import K, SEED, prepared
 from nextcart.session import join_path, run_folder
 from nextcart.sources import reports, stores
-from nextcart.sources.stores import PreparedStore
+from nextcart.sources.stores import Model, PreparedStore
 
 MODELS = ["popularity", "item_based_cf", "user_based_cf", "matrix_factorization", "ncf"]
 TOP_M_CHOICES = [50, 100, 300, 3000]
@@ -83,16 +83,27 @@ def _trial_report(spark: SparkSession, model: str, trials: DataFrame, path: str,
     reports.write_json_report(spark, {"model": model, "k": K, "trials": reports.rows_of(trials), **(extra or {})}, path)
 
 
+def _save_tuned(spark: SparkSession, model: Model, trials: DataFrame, out: str) -> DataFrame:
+    """Save a tuned model with the report of its trials; returns the trials."""
+    stores.save(spark, out, model)
+    _trial_report(spark, model.kind, trials, join_path(out, "metrics"), model.params)
+    return trials
+
+
 # ---------------------------------------------------------------- popularity
 
+def fitted_popularity(store: PreparedStore) -> Model:
+    ranking = popularity.popularity_ranking(store.history, store.catalog)
+    named = ranking.join(F.broadcast(store.catalog), "item_idx").select("rank", "item_idx", "product_id", "n_buyers")
+    return Model("popularity", {"ranking": named}, {})
+
+
 def fit_popularity_model(spark: SparkSession, data_dir: str, prepared_dir: str | None = None,
                          model_dir: str | None = None) -> DataFrame:
     """Rank the catalog by distinct eval-user buyers, save it, report validation and test metrics."""
     store, _ = prepared_store(spark, data_dir, prepared_dir)
     out = model_dir or run_folder(spark, "popularity")
-    ranking = popularity.popularity_ranking(store.history, store.catalog)
-    named = ranking.join(F.broadcast(store.catalog), "item_idx").select("rank", "item_idx", "product_id", "n_buyers")
-    stores.save_model(spark, out, "popularity", {"ranking": named}, {})
+    stores.save(spark, out, fitted_popularity(store))
     saved = stores.load_model(spark, out)[1]["ranking"]
     users = store.pairs.select("user_idx").distinct()
     recs = popularity.popularity_recommend(users, saved, K)
@@ -107,7 +118,10 @@ def fit_item_cf_model(spark: SparkSession, data_dir: str, prepared_dir: str | No
                       model_dir: str | None = None) -> DataFrame:
     """Tune the similarity truncation on validation recall, evaluate, save the chosen model."""
     store, _ = prepared_store(spark, data_dir, prepared_dir)
-    out = model_dir or run_folder(spark, "item_cf")
+    return _save_tuned(spark, *tuned_item_cf(spark, store), model_dir or run_folder(spark, "item_cf"))
+
+
+def tuned_item_cf(spark: SparkSession, store: PreparedStore) -> tuple[Model, DataFrame]:
     n_items = _n_items(store)
     users = store.pairs.filter(F.col("split").isin(EVAL_SPLITS)).select("user_idx").distinct()
     recs = evaluation.item_cf_grid_recs(spark, users, store.history, n_items, TOP_M_CHOICES)
@@ -117,10 +131,8 @@ def fit_item_cf_model(spark: SparkSession, data_dir: str, prepared_dir: str | No
     trials = _materialise(spark, trials)
     chosen = trials.filter("chosen").first()["top_m"]
     sim = item_cf.truncate_similarity(item_cf.item_cosine(store.history), chosen)
-    stores.save_model(spark, out, "item_based_cf", {"similarity": sim, "history": store.history},
-                      {"top_m": int(chosen), "n_items": n_items})
-    _trial_report(spark, "item_based_cf", trials, join_path(out, "metrics"), {"top_m": int(chosen)})
-    return trials
+    return Model("item_based_cf", {"similarity": sim, "history": store.history},
+                 {"top_m": int(chosen), "n_items": n_items}), trials
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -142,7 +154,10 @@ def fit_user_cf_model(spark: SparkSession, data_dir: str, prepared_dir: str | No
                       model_dir: str | None = None) -> DataFrame:
     """Tune the neighbour count on a validation sample against a sampled pool; save the pool."""
     store, _ = prepared_store(spark, data_dir, prepared_dir)
-    out = model_dir or run_folder(spark, "user_cf")
+    return _save_tuned(spark, *tuned_user_cf(spark, store), model_dir or run_folder(spark, "user_cf"))
+
+
+def tuned_user_cf(spark: SparkSession, store: PreparedStore) -> tuple[Model, DataFrame]:
     n_items = _n_items(store)
     pool, samples = user_cf_samples(store)
     queries = samples["validation"].unionByName(samples["test"]).distinct()
@@ -159,10 +174,7 @@ def fit_user_cf_model(spark: SparkSession, data_dir: str, prepared_dir: str | No
     trials = _materialise(spark, trials)
     chosen = trials.filter("chosen").first()["n_neighbors"]
     pool_hist = store.history.join(pool, "user_idx", "left_semi")
-    stores.save_model(spark, out, "user_based_cf", {"pool_history": pool_hist},
-                      {"n_neighbors": int(chosen), "n_items": n_items})
-    _trial_report(spark, "user_based_cf", trials, join_path(out, "metrics"), {"n_neighbors": int(chosen)})
-    return trials
+    return Model("user_based_cf", {"pool_history": pool_hist}, {"n_neighbors": int(chosen), "n_items": n_items}), trials
 
 
 # ---------------------------------------------------------------- SVD
@@ -171,7 +183,10 @@ def fit_svd_model(spark: SparkSession, data_dir: str, prepared_dir: str | None =
                   model_dir: str | None = None) -> DataFrame:
     """Tune the SVD rank on validation recall; save item and user factors and the explained variance."""
     store, _ = prepared_store(spark, data_dir, prepared_dir)
-    out = model_dir or run_folder(spark, "svd")
+    return _save_tuned(spark, *tuned_svd(spark, store), model_dir or run_folder(spark, "svd"))
+
+
+def tuned_svd(spark: SparkSession, store: PreparedStore) -> tuple[Model, DataFrame]:
     n_items = _n_items(store)
     n_users = store.users.count()
     ranks = sorted({min(r, max(n_items - 1, 0)) for r in RANK_CHOICES})
@@ -190,14 +205,12 @@ def fit_svd_model(spark: SparkSession, data_dir: str, prepared_dir: str | None =
     trials = _materialise(spark, trials)
     chosen = trials.filter("chosen").first()["n_components"]
     fit = full.truncated(chosen)
-    stores.save_model(
-        spark, out, "matrix_factorization",
+    return Model(
+        "matrix_factorization",
         {"item_factors": factors.item_factors_frame(spark, fit),
          "user_factors": factors.user_factors(spark, store.users, store.history, fit)},
         {"n_components": int(chosen), "explained_variance_ratio": fit.explained_variance_ratio()},
-    )
-    _trial_report(spark, "matrix_factorization", trials, join_path(out, "metrics"), {"n_components": int(chosen)})
-    return trials
+    ), trials
 
 
 # ---------------------------------------------------------------- neural CF
@@ -270,19 +283,22 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
     return history, progress
 
 
+def trained_ncf(spark: SparkSession, store: PreparedStore, folder: str) -> tuple[Model, DataFrame, dict]:
+    """The best epoch as a model, the history of all epochs, and the last progress document."""
+    config = neural.NcfConfig()
+    history, progress = train_ncf(spark, store, folder, config)
+    best = join_path(folder, f"epoch={progress['best_epoch']}")
+    tables = {name: spark.read.parquet(join_path(best, name)) for name in ("shared", "users")}
+    return Model("ncf", tables, {**config.as_params(), "best_epoch": progress["best_epoch"]}), history, progress
+
+
 def train_ncf_model(spark: SparkSession, data_dir: str, prepared_dir: str | None = None,
                     model_dir: str | None = None) -> DataFrame:
     """Train the neural recommender with early stopping; save the best epoch's weights with parameters."""
     store, _ = prepared_store(spark, data_dir, prepared_dir)
     out = model_dir or run_folder(spark, "ncf")
-    config = neural.NcfConfig()
-    history, progress = train_ncf(spark, store, join_path(out, "checkpoints"), config)
-    best = join_path(out, "checkpoints", f"epoch={progress['best_epoch']}")
-    stores.save_model(
-        spark, out, "ncf",
-        {"shared": spark.read.parquet(join_path(best, "shared")), "users": spark.read.parquet(join_path(best, "users"))},
-        {**config.as_params(), "best_epoch": progress["best_epoch"]},
-    )
+    model, history, progress = trained_ncf(spark, store, join_path(out, "checkpoints"))
+    stores.save(spark, out, model)
     reports.write_json_report(spark, {"model": "ncf", "history": progress["history"],
                                       "best_epoch": progress["best_epoch"]}, join_path(out, "metrics"))
     return history
@@ -376,39 +392,69 @@ def prepared_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     original = PreparedStore(prep.users, prep.items, prep.history, pairs)
     folder = run_folder(spark, "roundtrip")
     stores.save_prepared(original, folder)
-    loaded = stores.load_prepared(spark, folder)
     rows = []
     for name, df in original.tables().items():
-        back = loaded.tables()[name]
-        schema = stores.PREPARED_SCHEMAS[name]
-        cols = [f.name for f in schema.fields]
-        same_types = [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
-        a = stores._conform(df, schema).select(*cols)
-        b = back.select(*cols)
-        equal = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((name, back.count(), bool(same_types and equal)))
+        back = spark.read.parquet(join_path(folder, name))
+        rows.append((name, back.count(), same_table(df, back)))
     return spark.createDataFrame(rows, "artifact string, n_rows bigint, identical boolean")
 
 
+def same_table(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows, repeats counted, in columns of the same names and types."""
+    if dict(a.dtypes) != dict(b.dtypes):
+        return False
+    b = b.select(a.columns)
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def survives_reload(spark: SparkSession, model: Model, folder: str, store: PreparedStore) -> bool:
+    """Whether the model saved in a folder gives every user the lists and scores of the fitted one."""
+    users = store.users.select("user_idx")
+    lists = [recommend_with_saved(spark, m.kind, m.tables, m.params, users, store)
+             for m in (model, Model(*stores.load_model(spark, folder)))]
+    return same_table(*lists)
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save every model, reload it and check it gives the same lists and scores."""
+    """Fit and save every model, then check that the saved one recommends just as the fitted one."""
     root = run_folder(spark, "models")
-    store, dirs = fit_all_models(spark, data_dir, root)
-    users = store.users.select("user_idx")
+    store, _ = prepared_store(spark, data_dir)
+    fitted = [
+        (fitted_popularity(store), []),
+        (tuned_item_cf(spark, store)[0], ["top_m"]),
+        (tuned_user_cf(spark, store)[0], ["n_neighbors"]),
+        (tuned_svd(spark, store)[0], ["n_components"]),
+        (trained_ncf(spark, store, join_path(root, "checkpoints"))[0], ["embedding_dim", "hidden_dims", "learning_rate"]),
+    ]
     rows = []
-    for model in MODELS:
-        kind, tables, params = stores.load_model(spark, dirs[model])
-        first = recommend_with_saved(spark, kind, tables, params, users, store)
-        again_kind, again_tables, again_params = stores.load_model(spark, dirs[model])
-        second = recommend_with_saved(spark, again_kind, again_tables, again_params, users, store)
-        same = first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
-        tuned = {"popularity": [], "item_based_cf": ["top_m"], "user_based_cf": ["n_neighbors"],
-                 "matrix_factorization": ["n_components"],
-                 "ncf": ["embedding_dim", "hidden_dims", "learning_rate"]}[model]
-        rows.append((model, sum(1 for p in tuned if p in params), bool(same)))
+    for model, tuned in fitted:
+        folder = join_path(root, model.kind)
+        stores.save(spark, folder, model)
+        saved = stores.load_model(spark, folder)[2]
+        rows.append((model.kind, sum(p in saved for p in tuned), survives_reload(spark, model, folder, store)))
     return spark.createDataFrame(rows, "model string, n_params_saved int, identical boolean")
 
 
+def score_saved_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every eval user's ten products by each saved model: (model, user_id, products in rank order).
+
+    The models are fitted and saved below ``root`` first, then loaded from there and not refitted.
+    """
+    store, dirs = fit_all_models(spark, data_dir, root or run_folder(spark, "score"))
+    return reduce(DataFrame.unionByName, [
+        saved_model_lists(spark, folder, store.users, store).select(F.lit(model).alias("model"), "user_id", "products")
+        for model, folder in dirs.items()])
+
+
+def saved_model_lists(spark: SparkSession, folder: str, users: DataFrame, store: PreparedStore, k: int = K) -> DataFrame:
+    """(user_id, products) for a table of users (user_idx, user_id) by the model saved in a folder, of any kind."""
+    kind, tables, params = stores.load_model(spark, folder)
+    recs = recommend_with_saved(spark, kind, tables, params, users.select("user_idx"), store, k)
+    ranked = recs.join(F.broadcast(store.catalog), "item_idx").groupBy("user_idx").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "product_id"))).alias("ranked"))
+    return users.join(ranked, "user_idx").select("user_id", F.col("ranked.product_id").alias("products"))
+
+
 def json_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data profile, split metadata and per-model metrics as JSON and read them back.
 
@@ -417,16 +463,9 @@ def json_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "reports")
     profile_path = join_path(root, "profile")
     profiling.profile_report(spark, data_dir, profile_path)
-    prepared_dir = join_path(root, "prepared")
-    prepare_dataset(spark, data_dir, prepared_dir)
-    fit_popularity_model(spark, data_dir, prepared_dir, join_path(root, "popularity"))
-    fit_item_cf_model(spark, data_dir, prepared_dir, join_path(root, "item_cf"))
-    paths = {
-        "profile": profile_path,
-        "split_metadata": join_path(prepared_dir, "split_metadata"),
-        "popularity_metrics": join_path(root, "popularity", "metrics"),
-        "item_cf_metrics": join_path(root, "item_cf", "metrics"),
-    }
+    _, dirs = fit_all_models(spark, data_dir, root)
+    paths = {"profile": profile_path, "split_metadata": join_path(root, "prepared", "split_metadata")}
+    paths |= {f"{model}_metrics": join_path(folder, "metrics") for model, folder in dirs.items()}
     rows = []
     for name, path in paths.items():
         doc = reports.read_json_report(spark, path)

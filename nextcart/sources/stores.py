@@ -55,6 +55,15 @@ class PreparedStore:
         return {"users": self.users, "items": self.items, "history": self.history, "pairs": self.pairs}
 
 
+@dataclass
+class Model:
+    """A fitted recommender: its kind, its tables and its tuned parameters."""
+
+    kind: str
+    tables: dict[str, DataFrame]
+    params: dict
+
+
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -93,6 +102,10 @@ def save_model(spark: SparkSession, folder: str, kind: str, tables: dict[str, Da
     write_params(spark, {"kind": kind, "tables": sorted(tables), "params": params}, join_path(folder, "metadata"))
 
 
+def save(spark: SparkSession, folder: str, model: Model) -> None:
+    save_model(spark, folder, model.kind, model.tables, model.params)
+
+
 def load_model(spark: SparkSession, folder: str) -> tuple[str, dict[str, DataFrame], dict]:
     meta = read_params(spark, join_path(folder, "metadata"))
     tables = {name: spark.read.parquet(join_path(folder, name)) for name in meta["tables"]}

@@ -58,6 +58,7 @@ CASES = [
     (item_cf_jobs.item_cf_top_k, item_cf_jobs.ITEM_CF_RECOMMEND_SQL),
     (item_cf_jobs.item_cf_product_lists, item_cf_jobs.ITEM_CF_PRODUCT_LISTS_SQL),
     (recommender_jobs.popularity_ranking, recommender_jobs.POPULARITY_RANKING_SQL),
+    (evaluation.recommendations_by_department, evaluation.RECOMMENDATIONS_BY_DEPARTMENT_SQL),
     (recommender_jobs.popularity_top_k, recommender_jobs.POPULARITY_TOP_K_SQL),
     (recommender_jobs.popularity_recommend, recommender_jobs.POPULARITY_RECOMMEND_SQL),
     (recommender_jobs.user_knn, recommender_jobs.USER_KNN_SQL),
