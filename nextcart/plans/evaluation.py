@@ -13,6 +13,7 @@ from nextcart.operators.prepare import Prepared
 from nextcart.plans.common import K, prepared
 from nextcart.plans.oracle_sql import ITEM_CF_RECS_CTES, METRIC_CTES, PREPARED_CTES, SIMILARITY_CTES, with_ctes
 from nextcart.plans.recommender_jobs import POPULARITY_CTES, USER_CF_NEIGHBORS, USER_CF_RECS_CTES, user_knn_ctes
+from nextcart.session import run_folder, written
 from nextcart.sources.tables import BasketTables
 
 TRUNCATION_LEVELS = [50, 100, 300, 3000]
@@ -109,7 +110,7 @@ def recommendations_by_popularity_decile(spark: SparkSession, data_dir: str) ->
     decile = (F.floor(F.col("item_idx") * 10 / F.lit(max(n_items, 1))) + 1).cast("int")
     items = prep.catalog.select("item_idx", decile.alias("decile"))
     recs = item_cf_recs(spark, prep).filter(F.col("rank") <= K).select("user_idx", "item_idx")
-    hits = recs.join(prep.truth, ["user_idx", "item_idx"], "left_semi").withColumn("_hit", F.lit(1))
+    hits = prep.truth.withColumn("_hit", F.lit(1))
     tagged = recs.join(hits, ["user_idx", "item_idx"], "left").join(F.broadcast(items), "item_idx")
     counts = tagged.groupBy("decile").agg(
         F.count(F.lit(1)).alias("n_recommended"), F.count("_hit").alias("n_hits")
@@ -245,17 +246,21 @@ def user_cf_neighbor_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_recs(spark: SparkSession, prep: Prepared, k: int = K, n_neighbors: int = USER_CF_NEIGHBORS) -> DataFrame:
-    """Top-k lists of popularity, item CF and user CF for every eval user, with a ``model`` column."""
+    """Top-k lists of popularity, item CF and user CF for every eval user, with a ``model`` column.
+
+    The lists are written and read back, so that all metrics share one scoring of the users.
+    """
     ranking = popularity.popularity_ranking(prep.history, prep.catalog)
     pop = popularity.popularity_recommend(prep.users, ranking, k).select("user_idx", "item_idx", "rank")
     icf = item_cf_recs(spark, prep, k).select("user_idx", "item_idx", "rank")
     nb = user_cf.user_knn(spark, prep.users, prep.history, prep.users, n_neighbors)
     ucf = user_cf.user_cf_recommend(prep.users, nb, prep.history, prep.n_items, k).select("user_idx", "item_idx", "rank")
-    return (
+    lists = (
         pop.withColumn("model", F.lit("popularity"))
         .unionByName(icf.withColumn("model", F.lit("item_based_cf")))
         .unionByName(ucf.withColumn("model", F.lit("user_based_cf")))
     )
+    return written(lists, run_folder(spark, "lists"), "recs")
 
 
 def compare_models(recs: DataFrame, truth: DataFrame, n_items: int, k: int, models: list[str]) -> DataFrame:

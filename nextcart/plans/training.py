@@ -8,7 +8,9 @@ default to new run folders below the session's checkpoint root.
 from __future__ import annotations
 
 import json
+import random
 from functools import reduce
+from itertools import product
 from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from nextcart.operators import factors, item_cf, metrics, neural, popularity, split, user_cf
 from nextcart.plans import evaluation, preparation, profiling
 from nextcart.plans.common import K, SEED, prepared
-from nextcart.session import join_path, run_folder
+from nextcart.session import join_path, run_folder, written
 from nextcart.sources import reports, stores
 from nextcart.sources.stores import Model, PreparedStore
 
@@ -31,6 +33,10 @@ EVAL_SAMPLE = 3_000
 NCF_VAL_SAMPLE = 1_500
 NCF_EPOCHS = 15
 NCF_PATIENCE = 4
+NCF_LEARNING_RATES = [0.001, 0.003, 0.005, 0.01]
+NCF_EMBEDDINGS = [16, 32, 64]
+NCF_LAYERS = [(64, 32), (128, 64, 32), (256, 128, 64)]
+NCF_TRIALS, NCF_TRIAL_EPOCHS, NCF_TRIAL_PATIENCE = 4, 5, 2
 EVAL_SPLITS = ["validation", "test"]
 
 
@@ -64,8 +70,13 @@ def _n_items(store: PreparedStore) -> int:
     return store.items.count()
 
 
+def _scored_once(recs: DataFrame) -> DataFrame:
+    """Top-k lists written and read back, so that all metrics share one scoring of the users."""
+    return written(recs, run_folder(recs.sparkSession, "lists"), "recs")
+
+
 def _split_metrics(recs: DataFrame, store: PreparedStore, group: str, values: list) -> DataFrame:
-    frames = []
+    recs, frames = _scored_once(recs), []
     for name in EVAL_SPLITS:
         m = metrics.evaluate_recommendations(recs, store.truth(name), K, group, values)
         frames.append(m.withColumn("split", F.lit(name)))
@@ -162,7 +173,7 @@ def tuned_user_cf(spark: SparkSession, store: PreparedStore) -> tuple[Model, Dat
     pool, samples = user_cf_samples(store)
     queries = samples["validation"].unionByName(samples["test"]).distinct()
     nb = user_cf.user_knn(spark, queries, store.history, pool, max(NEIGHBOR_CHOICES))
-    recs = user_cf.user_cf_grid(queries, nb, store.history, n_items, K, NEIGHBOR_CHOICES)
+    recs = _scored_once(user_cf.user_cf_grid(queries, nb, store.history, n_items, K, NEIGHBOR_CHOICES))
     frames = []
     for name in EVAL_SPLITS:
         truth = store.truth(name).join(samples[name], "user_idx", "left_semi")
@@ -228,11 +239,18 @@ def _checkpointed_state(spark: SparkSession, folder: str, epochs: int) -> dict |
     return None
 
 
+def _pairs_digest(store: PreparedStore) -> str:
+    """Tells label pairs and their splits from others, in any row order."""
+    row = store.pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("user_idx", "item_idx", "split"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: neural.NcfConfig | None = None,
               epochs: int = NCF_EPOCHS, patience: int = NCF_PATIENCE, seed: int = SEED) -> tuple[DataFrame, dict]:
     """Early-stopped training with a checkpoint per epoch; resumes from the last one.
 
-    Returns (history table, final progress document pointing at the best epoch).
+    Returns (history table, final progress document pointing at the best epoch). A folder
+    that holds checkpoints of other data or settings is refused.
     """
     config = config or neural.NcfConfig(seed=seed)
     n_items = _n_items(store)
@@ -240,14 +258,16 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
     val_sample = split.sample_users(store.split_users("validation"), "user_idx", NCF_VAL_SAMPLE, seed, "ncf_validation")
     val_truth = store.truth("validation").join(val_sample, "user_idx", "left_semi")
 
-    progress = _checkpointed_state(spark, folder, epochs)
+    progress, trained_on = _checkpointed_state(spark, folder, epochs), _pairs_digest(store)
+    if progress and (progress["params"], progress.get("trained_on")) != (config.as_params(), trained_on):
+        raise ValueError(f"{folder} holds a model of other data or settings")
     if progress is None:
         epoch_dir = join_path(folder, "epoch=0")
         neural.shared_to_frame(spark, neural.init_shared(config, n_items)).write.mode("overwrite").parquet(
             join_path(epoch_dir, "shared"))
         neural.init_user_state(store.users, config).write.mode("overwrite").parquet(join_path(epoch_dir, "users"))
         progress = {"epoch": 0, "history": [], "best_epoch": 0, "best_recall": -1.0, "since_best": 0,
-                    "params": config.as_params()}
+                    "params": config.as_params(), "trained_on": trained_on}
     while progress["epoch"] < epochs and progress["since_best"] < patience:
         prev = join_path(folder, f"epoch={progress['epoch']}")
         epoch = progress["epoch"] + 1
@@ -257,10 +277,10 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
         out_dir = join_path(folder, f"epoch={epoch}")
         shard_out = neural.train_epoch(spark, examples, user_state, state, config, epoch)
         shard_out.write.mode("overwrite").parquet(join_path(out_dir, "shards"))
-        written = spark.read.parquet(join_path(out_dir, "shards"))
-        written.filter(F.col("kind") == "user").select("user_idx", "emb", "m", "v").write.mode("overwrite").parquet(
+        shards = spark.read.parquet(join_path(out_dir, "shards"))
+        shards.filter(F.col("kind") == "user").select("user_idx", "emb", "m", "v").write.mode("overwrite").parquet(
             join_path(out_dir, "users"))
-        new_state, n_examples, loss = neural.average_shared(written.filter(F.col("kind") == "shared"), state)
+        new_state, n_examples, loss = neural.average_shared(shards.filter(F.col("kind") == "shared"), state)
         neural.shared_to_frame(spark, new_state).write.mode("overwrite").parquet(join_path(out_dir, "shared"))
         users_now = spark.read.parquet(join_path(out_dir, "users"))
         recs = neural.score_users(spark, users_now.join(val_sample, "user_idx", "left_semi"), new_state, config, K)
@@ -283,10 +303,11 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
     return history, progress
 
 
-def trained_ncf(spark: SparkSession, store: PreparedStore, folder: str) -> tuple[Model, DataFrame, dict]:
+def trained_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: neural.NcfConfig | None = None,
+                epochs: int = NCF_EPOCHS) -> tuple[Model, DataFrame, dict]:
     """The best epoch as a model, the history of all epochs, and the last progress document."""
-    config = neural.NcfConfig()
-    history, progress = train_ncf(spark, store, folder, config)
+    config = config or neural.NcfConfig()
+    history, progress = train_ncf(spark, store, folder, config, epochs)
     best = join_path(folder, f"epoch={progress['best_epoch']}")
     tables = {name: spark.read.parquet(join_path(best, name)) for name in ("shared", "users")}
     return Model("ncf", tables, {**config.as_params(), "best_epoch": progress["best_epoch"]}), history, progress
@@ -304,11 +325,49 @@ def train_ncf_model(spark: SparkSession, data_dir: str, prepared_dir: str | None
     return history
 
 
+def ncf_trial_configs(n_trials: int = NCF_TRIALS, seed: int = SEED) -> list[neural.NcfConfig]:
+    """Different settings drawn from the search space, the same ones for a seed."""
+    space = list(product(NCF_LEARNING_RATES, NCF_EMBEDDINGS, NCF_LAYERS))
+    return [neural.NcfConfig(learning_rate=rate, embedding_dim=size, hidden_dims=layers, seed=seed)
+            for rate, size, layers in random.Random(seed).sample(space, n_trials)]
+
+
+def tune_ncf_model(spark: SparkSession, data_dir: str, prepared_dir: str | None = None,
+                   model_dir: str | None = None, epochs: int = NCF_EPOCHS) -> DataFrame:
+    """Try several settings of the neural recommender for a few epochs each, and train the best one in full.
+
+    The best has the highest recall on a sample of validation users. Its model is saved with
+    a report of the trials and of its metrics on all validation and test users. Returns one
+    row per trial.
+    """
+    store, _ = prepared_store(spark, data_dir, prepared_dir)
+    out = model_dir or run_folder(spark, "ncf-tuned")
+    configs, runs = ncf_trial_configs(), []
+    for i, config in enumerate(configs):
+        folder = join_path(out, "trials", str(i))
+        runs.append(train_ncf(spark, store, folder, config, NCF_TRIAL_EPOCHS, NCF_TRIAL_PATIENCE)[1])
+    best = max(range(len(runs)), key=lambda i: (runs[i]["best_recall"], -i))
+    trials = spark.createDataFrame(
+        [(i, c.learning_rate, c.embedding_dim, list(c.hidden_dims), run["epoch"], run["best_recall"], i == best)
+         for i, (c, run) in enumerate(zip(configs, runs))],
+        "trial int, learning_rate double, embedding_dim int, hidden_dims array<int>, epochs_run int, "
+        "best_recall_at_k double, chosen boolean")
+
+    model, _, progress = trained_ncf(spark, store, join_path(out, "checkpoints"), configs[best], epochs)
+    stores.save(spark, out, model)
+    users = store.pairs.filter(F.col("split").isin(EVAL_SPLITS)).select("user_idx").distinct()
+    recs = recommend_with_saved(spark, *stores.load_model(spark, out), users, store)
+    scores = _split_metrics(recs.withColumn("model", F.lit("ncf")), store, "model", ["ncf"])
+    _trial_report(spark, "ncf", trials, join_path(out, "metrics"),
+                  {"history": progress["history"], "metrics": reports.rows_of(scores), **model.params})
+    return trials
+
+
 def ncf_config_of(params: dict) -> neural.NcfConfig:
     return neural.NcfConfig(
         embedding_dim=params["embedding_dim"], hidden_dims=tuple(params["hidden_dims"]),
         learning_rate=params["learning_rate"], dropout=params["dropout"], batch_size=params["batch_size"],
-        negative_ratio=params["negative_ratio"], seed=params["seed"],
+        negative_ratio=params["negative_ratio"], seed=params["seed"], n_shards=params["n_shards"],
     )
 
 
@@ -360,7 +419,7 @@ def compare_saved_models(spark: SparkSession, store: PreparedStore, dirs: dict[s
     for model in MODELS:
         kind, tables, params = stores.load_model(spark, dirs[model])
         users = samples["test"] if model == "user_based_cf" else test_users
-        recs = recommend_with_saved(spark, kind, tables, params, users, store).withColumn("model", F.lit(model))
+        recs = _scored_once(recommend_with_saved(spark, kind, tables, params, users, store).withColumn("model", F.lit(model)))
         truth = store.truth("test").join(users, "user_idx", "left_semi")
         means = metrics.evaluate_recommendations(recs, truth, K, "model", [model])
         cov = metrics.coverage_at_k(recs, n_items, K, "model").select("model", F.col("coverage").alias("coverage_at_k"))
@@ -495,9 +554,9 @@ def _one_epoch(spark: SparkSession, store: PreparedStore, folder: str, seed: int
     examples = neural.negative_sampling(store.truth("train"), n_items, config.negative_ratio, seed, 1)
     neural.train_epoch(spark, examples, user_state, state, config, 1).write.mode("overwrite").parquet(
         join_path(folder, "shards"))
-    written = spark.read.parquet(join_path(folder, "shards"))
-    new_state, n_examples, loss = neural.average_shared(written.filter(F.col("kind") == "shared"), state)
-    users = written.filter(F.col("kind") == "user").select("user_idx", "emb", "m", "v")
+    shards = spark.read.parquet(join_path(folder, "shards"))
+    new_state, n_examples, loss = neural.average_shared(shards.filter(F.col("kind") == "shared"), state)
+    users = shards.filter(F.col("kind") == "user").select("user_idx", "emb", "m", "v")
     return config, new_state, users, n_examples, loss
 
 
