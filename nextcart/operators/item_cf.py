@@ -50,10 +50,18 @@ def item_buyers(history: DataFrame) -> DataFrame:
 
 
 def co_occurrence(history: DataFrame) -> DataFrame:
-    """(item_idx, neighbor_idx, n_both): users holding both items, diagonal included."""
+    """(item_idx, neighbor_idx, n_both): users holding both items, diagonal included.
+
+    Only pairs with item_idx <= neighbor_idx are counted; the catalog-sized result is mirrored.
+    """
     a = history.select("user_idx", "item_idx")
-    b = history.select("user_idx", F.col("item_idx").alias("neighbor_idx"))
-    return a.join(b, "user_idx").groupBy("item_idx", "neighbor_idx").agg(F.count(F.lit(1)).alias("n_both"))
+    b = history.select(F.col("user_idx").alias("_user"), F.col("item_idx").alias("neighbor_idx"))
+    held = (F.col("user_idx") == F.col("_user")) & (F.col("item_idx") <= F.col("neighbor_idx"))
+    counts = a.join(b, held).groupBy("item_idx", "neighbor_idx").agg(F.count(F.lit(1)).alias("n_both"))
+    pair, mirrored = F.struct("item_idx", "neighbor_idx"), F.struct(
+        F.col("neighbor_idx").alias("item_idx"), F.col("item_idx").alias("neighbor_idx"))
+    both = F.when(F.col("item_idx") == F.col("neighbor_idx"), F.array(pair)).otherwise(F.array(pair, mirrored))
+    return counts.select(F.explode(both).alias("pair"), "n_both").select("pair.*", "n_both")
 
 
 def item_cosine(history: DataFrame) -> DataFrame:
@@ -88,10 +96,11 @@ def truncate_similarity(similarity: DataFrame, top_m: int) -> DataFrame:
 def user_items(users: DataFrame, history: DataFrame) -> DataFrame:
     """(user_idx, items array<int>) for every user of ``users``; empty history gives null.
 
-    The lists feed CPU-heavy Python tasks, so they are spread over an explicit number of
+    Only the history of these users is grouped. The lists feed CPU-heavy Python tasks, so they are spread over an explicit number of
     partitions by user.
     """
-    lists = history.groupBy("user_idx").agg(F.collect_list("item_idx").alias("items"))
+    asked = history.join(users.select("user_idx"), "user_idx", "left_semi")
+    lists = asked.groupBy("user_idx").agg(F.collect_list("item_idx").alias("items"))
     joined = users.select("user_idx").join(lists, "user_idx", "left")
     return joined.repartition(task_parallelism(users.sparkSession), "user_idx")
 
