@@ -33,12 +33,20 @@ SYMBOLS = "#*$%&|<>"
 SUPPORT = 0.75
 STEPS = 3
 #: Chance that a typical document lies beyond the rejecting distance, were statistics normal.
-TAIL = 1e-9
+TAIL = 1e-3
 #: Strata with fewer documents are pooled by language, then all together.
 MIN_STRATUM = 200
 #: The transformed statistics, each with the least spread that it is given: without a floor,
 #: a stratum in which nearly all documents have no symbols would reject any that has one.
-FEATURES = {"word_length": 0.12, "symbols": 0.06, "repeated_lines": 0.12, "repeated_words": 0.12}
+#: The floors are what chance alone does to the shortest documents that pass the fixed rules.
+#: The root of a count's share of n varies by half of sqrt(1 / n); words have about five
+#: characters, lengths that vary by half their mean, and repeat by windows of three.
+FEATURES = {
+    "word_length": 0.5 * math.sqrt(1 / MIN_WORDS),
+    "symbols": 0.5 * math.sqrt(1 / (5 * MIN_WORDS)),
+    "repeated_lines": 0.5 * math.sqrt(1 / MIN_WORDS),
+    "repeated_words": 0.5 * math.sqrt(3 / MIN_WORDS),
+}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _NAMES = list(FEATURES)
