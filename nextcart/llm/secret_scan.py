@@ -3,7 +3,8 @@
 Three patterns find credentials by shape. Beyond these, every long run of key characters
 is put through a battery of randomness tests against the null hypothesis "this is
 ordinary text", in the smallest encoding (hex, base 32, letters and digits, base 64) that
-holds it:
+holds it. Names, addresses and paths can join a key to other text, so the parts of a run
+between its separators are tested as well as the whole. The tests are:
 
 * chi-squared uniformity: text uses few of the alphabet's characters, keys use all alike;
 * runs: text seldom changes between lower case, upper case and digits, keys keep changing;
@@ -38,8 +39,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
 
-#: Whole runs of key characters that are long enough to be tested.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: Whole runs of key characters; an equals sign only belongs to one as padding at its end.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]+(?:=+(?![A-Za-z0-9+/_-]))?")
+#: Parts of a run: of a path, whose keys may have dashes; of a name, whose keys may have slashes; of both.
+PARTS = [re.compile(r"[^/]+"), re.compile(r"[^_-]+"), re.compile(r"[^/_-]+")]
+MIN_TESTED = 20
 FALSE_SHARE = 1e-3
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -86,8 +90,8 @@ def text_probability(string: str) -> float:
     chi2 = k / n * float(np.square(np.bincount(places.astype(int), minlength=k)).sum()) - n
     surplus = (n - 1) * (k * max(TEXT_AGREEMENT, 2 / k) - 1)
     uniform = _below((chi2 - (k - 1) - surplus) / math.sqrt(2 * (k - 1) + 4 * surplus))
-    # Runs of one kind of character.
-    kinds = np.array([2 if c.isdigit() else 1 if c.islower() else 0 if c.isupper() else 3 for c in string])
+    # Runs of one kind of character; a separator between words of one kind is no change.
+    kinds = np.array([2 if c.isdigit() else 1 if c.islower() else 0 for c in string if c.isalnum()])
     changes = int((np.diff(kinds) != 0).sum())
     spread = math.sqrt((n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES))
     runs = _below(((n - 1) * TEXT_CHANGES - changes + 0.5) / spread)
@@ -106,6 +110,22 @@ def random_strings(candidates: list[tuple[int, int, float]], false_share: float
     return [c[:2] for c in ranked[:found]]
 
 
+def tested_spans(text: str, start: int, end: int) -> set[tuple[int, int]]:
+    """A run of key characters and those of its parts that are long enough to be tested."""
+    parts = {m.span() for pattern in PARTS for m in pattern.finditer(text, start, end)}
+    return {(s, e) for s, e in parts | {(start, end)} if e - s >= MIN_TESTED}
+
+
+def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping spans as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) by start, then kind, in code points with the end exclusive."""
     text = text or ""
@@ -113,15 +133,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     lowered = text.encode("utf-8", "surrogatepass").lower()
     if any(name in lowered for name in NAMES):
         spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
-    runs = [m.span() for m in CANDIDATE.finditer(text)]
+    runs = [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= MIN_TESTED]
     # Access keys and hex strings of the least length lie within such runs.
     for start, end in runs:
         for kind, pattern, least in (("access", ACCESS, MIN_ACCESS), ("hex", HEX, MIN_HEX)):
             spans += [(kind, *m.span()) for m in pattern.finditer(text, start, end) if m.end() - m.start() >= least]
     if runs:
         known = sorted((s, e) for _, s, e in spans)
-        tested = [(s, e, text_probability(text[s:e])) for s, e in runs]
-        spans += [("random", s, e) for s, e in random_strings(tested) if not any(a < e and s < b for a, b in known)]
+        tested = [(s, e, text_probability(text[s:e])) for run in runs for s, e in sorted(tested_spans(text, *run))]
+        new = [(s, e) for s, e in random_strings(tested) if not any(a < e and s < b for a, b in known)]
+        spans += [("random", s, e) for s, e in _united(new)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
