@@ -10,7 +10,7 @@ in every document, so records stay linked; without the key, nothing leads back.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 from hashlib import blake2b
 from ipaddress import IPv4Address
@@ -28,8 +28,13 @@ FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to the end of 2099
 
 EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]{1,64})@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}")
 ADDRESS = re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)")
-DATE = re.compile(r"(?<![\d./-])(?:(\d{4})([-/.])(\d\d)\2(\d\d)|(\d\d)([-/.])(\d\d)\6(\d{4}))(?![\d]|[./-]\d)")
-CARD = re.compile(r"(?<![\d])\d(?:[ -]?\d){12,18}(?![\d])")
+DATE = re.compile(r"(?<![\d./-])(?:(\d{4})([-/.])(\d\d?)\2(\d\d?)|(\d\d?)([-/.])(\d\d?)\6(\d{4}))(?![\d]|[./-]\d)")
+#: Groups of digits in a row: a card number, maybe with other numbers before and after it.
+GROUPS = re.compile(r"(?<![\d])\d(?:[ -]?\d){12,}(?![\d])")
+CARD = re.compile(r"\d(?:[ -]?\d){12,18}")
+#: How a card number starts that has other numbers beside it, and how cards are mostly printed.
+CARD_START = re.compile(r"(?:[3-6]\d|2[2-7])\d\d")
+CARD_LAYOUTS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
 PHONE = re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?![\d])|(?<![\d+])\+\d{8,15}(?![\d])")
 
 
@@ -95,26 +100,57 @@ def _address(m: re.Match, key: bytes) -> str | None:
 
 
 def _date(m: re.Match, key: bytes) -> str | None:
-    """Years first, or days first, or months first where only that makes a date."""
+    """Years first, or days first, or months first where only that makes a date.
+
+    Days and months get a leading zero unless the date has one of a single digit.
+    """
     if m[1]:
-        year, sign, orders = m[1], m[2], [(m[3], m[4], "{0:%Y}{1}{0:%m}{1}{0:%d}")]
+        year, sign, orders = m[1], m[2], [(m[3], m[4], "{y}{s}{m}{s}{d}")]
     else:
         year, sign = m[8], m[6]
-        orders = [(m[7], m[5], "{0:%d}{1}{0:%m}{1}{0:%Y}"), (m[5], m[7], "{0:%m}{1}{0:%d}{1}{0:%Y}")]
+        orders = [(m[7], m[5], "{d}{s}{m}{s}{y}"), (m[5], m[7], "{m}{s}{d}{s}{y}")]
     for month, day, form in orders:
         try:
             days = (date(int(year), int(month), int(day)) - FIRST_DAY).days
         except ValueError:
             continue
         if 0 <= days < DAYS:
-            return form.format(FIRST_DAY + timedelta(permute(days, DAYS, key, "date")), sign)
+            new, width = FIRST_DAY + timedelta(permute(days, DAYS, key, "date")), min(len(month), len(day))
+            return form.format(y=new.year, m=f"{new.month:0{width}}", d=f"{new.day:0{width}}", s=sign)
     return None
 
 
+def _cards(text: str, start: int, end: int) -> list[re.Match]:
+    """Valid card numbers within a stretch of text.
+
+    Each is a run of whole groups of digits: all groups in a row, or fewer that start as
+    cards do. Of runs that overlap, the usual layouts go first, then the longest.
+    """
+    found: list[re.Match] = []
+    for row in GROUPS.finditer(text, start, end):
+        groups, choices = [m.span() for m in re.finditer(r"\d+", row[0])], []
+        for i, (first, _) in enumerate(groups):
+            begins = CARD_START.match(row[0], *groups[i]) is not None
+            for j in range(i, min(i + 19, len(groups))):
+                last = groups[j][1]
+                if not begins and (first, last) != (0, len(row[0])):
+                    continue
+                digits = _digits(row[0][first:last])
+                if len(digits) > 19:
+                    break
+                if len(digits) >= 13 and check_digit(digits[:-1]) == int(digits[-1]):
+                    usual = i == j or tuple(e - s for s, e in groups[i:j + 1]) in CARD_LAYOUTS
+                    choices.append((not (begins and usual), -len(digits), row.start() + first, row.start() + last))
+        taken: set[int] = set()
+        for _, _, s, e in sorted(choices):
+            if taken.isdisjoint(range(s, e)):
+                taken.update(range(s, e))
+                found.append(CARD.fullmatch(text, s, e))
+    return found
+
+
 def _card(m: re.Match, key: bytes) -> str | None:
     digits = _digits(m[0])
-    if check_digit(digits[:-1]) != int(digits[-1]):
-        return None
     size = len(digits) - 1
     new = f"{permute(int(digits[:-1]), 10 ** size, key, 'card'):0{size}d}"
     return _fill(m[0], f"{new}{check_digit(new)}")
@@ -130,10 +166,10 @@ def _phone(m: re.Match, key: bytes) -> str | None:
     return country + _fill(rest, f"{permute(int(digits), 10 ** len(digits), key, 'phone'):0{len(digits)}d}")
 
 
-#: In this order; a place that one kind has claimed is not looked at by the next.
-KINDS: dict[str, tuple[re.Pattern, Callable[[re.Match, bytes], str | None]]] = {
-    "email": (EMAIL, _email), "address": (ADDRESS, _address), "date": (DATE, _date),
-    "card": (CARD, _card), "phone": (PHONE, _phone),
+#: In this order; each kind is looked for between the places that those before it have claimed.
+KINDS: dict[str, tuple[Callable[[str, int, int], Iterable[re.Match]], Callable[[re.Match, bytes], str | None]]] = {
+    "email": (EMAIL.finditer, _email), "address": (ADDRESS.finditer, _address), "date": (DATE.finditer, _date),
+    "card": (_cards, _card), "phone": (PHONE.finditer, _phone),
 }
 _ANY = re.compile(r"@|\d\D{0,3}\d\D{0,3}\d\D{0,3}\d")
 
@@ -142,15 +178,13 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]
     """The text with pseudonyms, and (kind, start, end) of what they replaced in the original."""
     found: list[tuple[int, int, str, str]] = []
     if _ANY.search(text):
-        for kind, (pattern, replace) in KINDS.items():
+        for kind, (find, replace) in KINDS.items():
             if kind == "email" and "@" not in text:
                 continue
-            for m in pattern.finditer(text):
-                if any(s < m.end() and m.start() < e for s, e, _, _ in found):
-                    continue
-                if (new := replace(m, key)) is not None:
-                    found.append((m.start(), m.end(), kind, new))
-    found.sort()
+            gaps = zip([0, *(f[1] for f in found)], [*(f[0] for f in found), len(text)])
+            matches = [m for start, end in gaps for m in find(text, start, end)]
+            found += [(m.start(), m.end(), kind, new) for m in matches if (new := replace(m, key)) is not None]
+            found.sort()
     out, at = [], 0
     for start, end, _, new in found:
         out += [text[at:start], new]
