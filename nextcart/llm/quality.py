@@ -34,7 +34,7 @@ SUPPORT = 0.75
 STEPS = 3
 #: Chance that a typical document lies beyond the rejecting distance, were statistics normal.
 TAIL = 1e-3
-#: Strata with fewer documents are pooled by language, then all together.
+#: Strata with fewer documents are pooled by language, then held against all documents.
 MIN_STRATUM = 200
 #: The transformed statistics, each with the least spread that it is given: without a floor,
 #: a stratum in which nearly all documents have no symbols would reject any that has one.
@@ -48,6 +48,7 @@ FEATURES = {
     "repeated_words": 0.5 * math.sqrt(3 / MIN_WORDS),
 }
 
+ALL = "all"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _NAMES = list(FEATURES)
 _PAIRS = [(i, j) for i in range(len(_NAMES)) for j in range(i, len(_NAMES))]
@@ -117,6 +118,18 @@ def _chi2_cdf(x: float, df: int) -> float:
     return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(df // 2))
 
 
+def _chance(distance: Column, n: Column) -> Column:
+    """Chance that a typical document lies so far from an estimate over n documents (Hotelling).
+
+    The form is that of four statistics. Up to four documents tell nothing, so it is 1.
+    """
+    n = F.greatest(n, F.lit(len(_NAMES) + 1e-6))
+    free = n - len(_NAMES)
+    scaled = distance * n * free / ((n + 1) * (n - 1))
+    share = scaled / (scaled + free)
+    return F.pow(1 - share, free / 2) * (1 + free / 2 * share)
+
+
 def _chi2_quantile(p: float, df: int) -> float:
     low, high = 0.0, 1000.0
     for _ in range(100):
@@ -126,17 +139,22 @@ def _chi2_quantile(p: float, df: int) -> float:
 
 
 def _stratum(docs: DataFrame) -> DataFrame:
-    """(lang, source, stratum): language and source where there are enough documents, else a pool."""
+    """(lang, source, stratum, usual): language and source where there are enough documents, else a pool.
+
+    ``usual`` is the median word length of the language.
+    """
     sizes = docs.groupBy("lang", "source").agg(F.count("*").alias("n"))
     own = F.col("n") >= MIN_STRATUM
-    rest = sizes.filter(~own).groupBy("lang").agg(F.sum("n").alias("pooled"))
+    rest = sizes.filter(~own).groupBy(F.col("lang").alias("_lang")).agg(F.sum("n").alias("pooled"))
+    lengths = docs.groupBy(F.col("lang").alias("_of")).agg(F.percentile_approx("word_length", 0.5, 1000).alias("usual"))
     return (
-        sizes.join(rest.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        sizes.join(rest, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .join(lengths, F.col("lang").eqNullSafe(F.col("_of")))
         .select(
-            "lang", "source",
+            "lang", "source", "usual",
             F.when(own, F.to_json(F.struct("lang", "source")))
             .when(F.col("pooled") >= MIN_STRATUM, F.to_json(F.struct("lang")))
-            .otherwise(F.lit("all")).alias("stratum"),
+            .otherwise(F.lit(ALL)).alias("stratum"),
         )
     )
 
@@ -193,10 +211,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """Add ``_counts`` (struct), ``base_failed`` and ``kept`` to documents (text, lang, source, ...).
 
     A missing text counts as empty and fails the first rule. A missing language or source
-    is a value of its own. Strata too small for an estimate of their own are pooled, and
-    while fewer than ``MIN_STRATUM`` documents are pooled altogether, only the fixed rules
-    judge them. Documents that fail a fixed rule take no part in the estimates. Repeated
-    rows are judged alike; other columns pass through.
+    is a value of its own. Strata too small for an estimate of their own are pooled by
+    language, and languages too small for one are held against all documents. The fewer
+    documents an estimate has, the farther out a document must lie to be rejected.
+    Documents that fail a fixed rule take no part in the estimates. Repeated rows are
+    judged alike; other columns pass through.
     """
     folder = scratch(docs.sparkSession, "quality")
     judged = ["_counts", "base_failed", "kept"]
@@ -206,20 +225,26 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         counted.filter(~base_failed()).select("lang", "source", *_features()), folder, "stats")
     strata = written(_stratum(stats), folder, "strata")
     model = fit_strata(_with_stratum(stats, strata), folder)
-    limits = strata.join(model, "stratum").filter(F.col("n") >= MIN_STRATUM).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), "_centre", "_precision")
+    centre = [F.col("_centre")[i] + (F.col("usual") if n == "word_length" else 0) for i, n in enumerate(_NAMES)]
+    limits = strata.join(model, "stratum").select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.array(*centre).alias("_centre"), "_precision",
+        (F.col("n") * SUPPORT).alias("_seen"))
     named = [F.col(f"`{c}`") for c in docs.columns]
     placed = (
         docs.withColumn("_counts", _counts.asNondeterministic()(F.col("text")))
         .join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     )
-    far = _distance(_features()) > _chi2_quantile(1 - TAIL, len(_NAMES))
+    far = _chance(_distance(_features()), F.col("_seen")) < TAIL
     return placed.select(
         *named, "_counts", base_failed().alias("base_failed"),
         (~base_failed() & ~F.coalesce(far, F.lit(False))).alias("kept"))
 
 
 def _with_stratum(stats: DataFrame, strata: DataFrame) -> DataFrame:
-    keys = strata.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "stratum")
+    """(stratum, features...), with word lengths relative to the language's, so that languages compare."""
+    keys = strata.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "stratum", "usual")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return stats.join(keys, same).select("stratum", *_NAMES)
+    placed = stats.join(keys, same).withColumn("word_length", F.col("word_length") - F.col("usual")).select("stratum", *_NAMES)
+    if strata.filter(F.col("stratum") == ALL).isEmpty():
+        return placed
+    return placed.filter(F.col("stratum") != ALL).unionByName(placed.withColumn("stratum", F.lit(ALL)))
