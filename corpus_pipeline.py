@@ -23,10 +23,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share 80 % of their five-word shingles, keep the one with the smallest id.
+
+    Rows are told apart by a stored number, as ids can be missing or repeated. A missing id
+    counts as the largest.
+    """
     ship_package(spark)
-    copies = shingle_join.link_documents(docs, size=5, percent=80).filter("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), scratch(spark, "copies"), "rows")
+    links = shingle_join.link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    placed = links.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = placed.groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

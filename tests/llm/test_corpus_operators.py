@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from nextcart.llm import chat_format, packing, shingle_join, spot_signatures, web_archive
 from nextcart.session import run_folder
 
@@ -58,6 +59,15 @@ def test_links_of_odd_documents(odd_docs, no_docs):
     assert shingle_join.link_documents(no_docs).isEmpty()
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    # Made-up texts; ids are missing, repeated, or shared by different texts.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(None, a), (None, a), (5, b), (5, b), (9, c), (7, c), (7, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(left.collect(), key=lambda r: r.text) == [(None, a), (5, b), (7, c), (7, d)]
+
+
 def test_fingerprints_tell_near_texts_from_others(spark, odd_docs, no_docs):
     draw = random.Random(4)
     words = ["the", "of", "is", "stone", "river", "light", "tree", "wind", "night"]
