@@ -10,6 +10,8 @@ from nextcart.session import join_path, run_folder, ship_package
 
 #: The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = " \t\n\x0b\x0c\r"
+#: Rows with one key that are too many to be brought together.
+LARGE_GROUP = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,17 @@ def scratch(spark: SparkSession, name: str) -> str:
     return run_folder(spark, name)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join rows to a table with one row per key, whose column ``size`` tells how many rows have that key.
+
+    Keys of many rows are copied to every task instead of being gathered in one. There is at
+    most one of these for every LARGE_GROUP rows, which bounds the copied table.
+    """
+    large = F.broadcast(groups.filter(F.col(size) > LARGE_GROUP))
+    rest = rows.join(large.select(key), key, "left_anti").join(groups.filter(F.col(size) <= LARGE_GROUP), key)
+    return rest.unionByName(rows.join(large, key))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with a missing one read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -11,7 +11,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextcart.llm import packing, pseudonyms, quality, secret_scan, shingle_join, shuffle, source_mix, web_archive
+from nextcart.llm import (filter_audit, packing, pseudonyms, quality, secret_scan, shingle_join, shuffle, source_divergence,
+                          source_mix, vector_copies, web_archive)
 from nextcart.llm.common import read_table, scratch, whole_text
 
 
@@ -77,3 +78,19 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies: documents connected by 90 % of shared three-word shingles."""
     return shingle_join.link_documents(read_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order they could be applied in."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(filter_audit.judge_documents(docs, labels))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of each source differs from that of the others in its language, and by which terms."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies among the embeddings of each label, and which vector of each group to keep."""
+    return vector_copies.link_vectors(read_table(spark, data_dir, "embeddings"))
