@@ -43,6 +43,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rest.unionByName(rows.join(large, key))
 
 
+def named(columns: list[str]) -> list[Column]:
+    """Columns by their names, whatever characters these hold."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in columns]
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with a missing one read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -208,5 +208,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
                              ("spans", pa.string(), [",".join(f"{k}:{s}:{e}" for k, s, e in f) for _, f in done])])
 
     kind = T.StructType([T.StructField("text", T.StringType()), T.StructField("spans", T.StringType())])
-    told = docs.drop("_replaced").withColumn("_new", F.arrow_udf(replace, kind).asNondeterministic()(F.col("text")))
-    return told.withColumns({"text": F.col("_new.text"), "_replaced": F.col("_new.spans")}).drop("_new")
+    told = docs.drop("_replaced").select(
+        F.struct("*").alias("doc"), F.arrow_udf(replace, kind).asNondeterministic()(F.col("text")).alias("new"))
+    return told.select(F.col("doc").withField("text", F.col("new.text")).alias("doc"), F.col("new.spans").alias("_replaced")).select(
+        "doc.*", "_replaced")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextcart.llm.common import BLANKS, scratch, struct_array, written
+from nextcart.llm.common import BLANKS, join_groups, scratch, struct_array, written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -195,7 +195,7 @@ def fit_strata(stats: DataFrame, folder: str) -> DataFrame:
     # The nearest share of a normal sample has too small a covariance; this makes up for it.
     widen = SUPPORT / _chi2_cdf(_chi2_quantile(SUPPORT, size), size + 2)
     for step in range(STEPS):
-        placed = stats.join(model, "stratum").withColumn("distance", _distance([F.col(n) for n in _NAMES]))
+        placed = join_groups(stats, model, "stratum", "n").withColumn("distance", _distance([F.col(n) for n in _NAMES]))
         limits = placed.groupBy("stratum").agg(F.percentile_approx("distance", SUPPORT, 1000).alias("limit"))
         near = placed.join(limits, "stratum").filter("distance <= limit")
         moments = [F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"c{k}") for k, (i, j) in enumerate(_PAIRS)]
@@ -219,6 +219,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     folder = scratch(docs.sparkSession, "quality")
     judged = ["_counts", "base_failed", "kept"]
+    # The caller's columns stay in a struct of their own, so no name can clash.
     docs = docs.drop(*judged)
     counted = docs.select("lang", "source", _counts(F.col("text")).alias("_counts"))
     stats = written(
@@ -229,14 +230,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     limits = strata.join(model, "stratum").select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.array(*centre).alias("_centre"), "_precision",
         (F.col("n") * SUPPORT).alias("_seen"))
-    named = [F.col(f"`{c}`") for c in docs.columns]
-    placed = (
-        docs.withColumn("_counts", _counts.asNondeterministic()(F.col("text")))
-        .join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    )
+    placed = docs.select(F.struct("*").alias("doc"), _counts.asNondeterministic()(F.col("text")).alias("_counts")).join(
+        limits, F.col("doc.lang").eqNullSafe(F.col("_lang")) & F.col("doc.source").eqNullSafe(F.col("_source")), "left")
     far = _chance(_distance(_features()), F.col("_seen")) < TAIL
     return placed.select(
-        *named, "_counts", base_failed().alias("base_failed"),
+        "doc.*", "_counts", base_failed().alias("base_failed"),
         (~base_failed() & ~F.coalesce(far, F.lit(False))).alias("kept"))
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from hashlib import sha256
 
 import numpy as np
@@ -44,6 +45,7 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+
 #: Parts of a run: of a path, whose keys may have dashes; of a name, whose keys may have slashes; of both.
 PARTS = [re.compile(r"[^/]+"), re.compile(r"[^_-]+"), re.compile(r"[^/_-]+")]
 MIN_TESTED = 20
+CAPITALISED = re.compile(r"[A-Z](?=[a-z])")
 FALSE_SHARE = 1e-3
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -78,14 +80,20 @@ def text_probability(string: str) -> float:
     """The p-value of "this is ordinary text": small when the string looks random.
 
     Strings in no single encoding, such as paths and dashed words with signs of both
-    base-64 variants, and plain numbers get 1.
+    base-64 variants, plain numbers, strings too short without their padding, and alphabets
+    written in order get 1.
     """
-    encoding = encoding_of(string)
-    if encoding in (None, "decimal"):
+    encoding, string = encoding_of(string), string.rstrip("=")
+    if encoding in (None, "decimal") or len(string) < MIN_TESTED:
         return 1.0
-    string, alphabet = string.rstrip("="), ENCODINGS[encoding]
+    alphabet = ENCODINGS[encoding]
+    if "a" in alphabet and "A" in alphabet:
+        # Joined words, each with a capital, are text like any other.
+        string = CAPITALISED.sub(lambda m: m[0].lower(), string)
     places = np.array([alphabet.index(c) for c in string], float)
     n, k = len(string), len(alphabet)
+    if 2 * (np.diff(places) == 1).sum() >= n:
+        return 1.0
     # Chi-squared against uniform: random strings stay near k - 1, text grows with its length.
     chi2 = k / n * float(np.square(np.bincount(places.astype(int), minlength=k)).sum()) - n
     surplus = (n - 1) * (k * max(TEXT_AGREEMENT, 2 / k) - 1)
@@ -139,9 +147,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         for kind, pattern, least in (("access", ACCESS, MIN_ACCESS), ("hex", HEX, MIN_HEX)):
             spans += [(kind, *m.span()) for m in pattern.finditer(text, start, end) if m.end() - m.start() >= least]
     if runs:
-        known = sorted((s, e) for _, s, e in spans)
+        known = _united([(s, e) for _, s, e in spans])
+        begins = [s for s, _ in known]
         tested = [(s, e, text_probability(text[s:e])) for run in runs for s, e in sorted(tested_spans(text, *run))]
-        new = [(s, e) for s, e in random_strings(tested) if not any(a < e and s < b for a, b in known)]
+        # Of the known spans that begin before a find ends, the last reaches farthest.
+        new = [(s, e) for s, e in random_strings(tested) if not (i := bisect_left(begins, e)) or known[i - 1][1] <= s]
         spans += [("random", s, e) for s, e in _united(new)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

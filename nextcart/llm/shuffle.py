@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from nextcart.llm.common import scratch, written
 
 BUCKET_BYTES = 64 << 20
+MOST_PARTITIONS = 20_000
 #: What a record takes besides its text.
 RECORD_BYTES = 16
 
@@ -59,14 +60,17 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int, bucket_bytes: i
     total = docs.select(F.sum(record_size()).alias("bytes"), F.count("*").alias("rows")).first()
     n_buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
     key = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
-    scattered = docs.withColumns({"_key": key, "_tie": F.xxhash64(F.lit(seed + 1), F.col("text")),
-                                  "_bucket": F.pmod(key, F.lit(n_buckets)).cast("long")})
+    # The caller's columns stay in a struct of their own, so no name can clash.
+    scattered = docs.select(F.struct("*").alias("doc"), key.alias("_key"), F.xxhash64(F.lit(seed + 1), F.col("text")).alias("_tie"),
+                            F.pmod(key, F.lit(n_buckets)).cast("int").alias("_bucket"))
     # Where each bucket begins in the whole order, from one count per bucket.
     sizes = scattered.groupBy("_bucket").agg(F.count("*").alias("n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = written(sizes.select("_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_begin")),
                      folder, "buckets")
     schema = T.StructType([*scattered.schema.fields, T.StructField("_place", T.LongType())])
+    # Buckets are dealt to partitions in turn, so all tasks have equal shares.
+    scattered = scattered.repartitionById(min(n_buckets, MOST_PARTITIONS), "_bucket")
     shuffled = scattered.groupBy("_bucket").applyInArrow(_shuffle_bucket(seed), schema)
     rows = max(1, total["rows"])
     # Shard s holds the places from ceil(s * rows / shards) on.
@@ -75,7 +79,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int, bucket_bytes: i
         .withColumn("_place", F.col("_begin") + F.col("_place"))
         .withColumn("shard", F.expr(f"cast((_place * {shards}L) div {rows}L as int)"))
         .withColumn("slot", F.expr(f"_place - (shard * {rows}L + {shards - 1}L) div {shards}L"))
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "slot", "shard")
+        .select("doc.*", "slot", "shard")
     )
     path = f"{folder}/shards"
     dealt.write.mode("overwrite").partitionBy("shard").parquet(path)

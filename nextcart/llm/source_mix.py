@@ -71,9 +71,9 @@ def find_exponent(sources: DataFrame, evenness: float = TARGET_EVENNESS, most_pa
     return max(even, few)
 
 
-def _place(seed: int, pass_number: Column) -> Column:
+def _place(seed: int, pass_number: Column, of: str = "") -> Column:
     """Where in [0, 1) a document stands in a pass; the order of these is the pass's permutation."""
-    row = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
+    row = F.coalesce(F.col(f"{of}doc_id").cast("string"), F.col(f"{of}text"))
     return F.xxhash64(F.lit(seed), pass_number.cast("long"), row).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
 
 
@@ -129,12 +129,12 @@ def mix_sources(docs: DataFrame, seed: int, tokens: Column | None = None, evenne
                 (F.col("budget") / F.lit(budget)).alias("weight")), folder, "plan")
 
     blocks = max(1, round(budget / block_tokens))
-    shown = F.when(_place(seed, F.col("full")) <= F.col("end"), F.col("full")).otherwise(F.col("full") - 1)
-    named = [F.col(f"`{c}`") for c in docs.columns]
-    copies = docs.join(plan, same).select(
-        *named, F.explode(F.sequence(F.lit(0).cast("long"), shown)).alias("_pass"), "passes", "weight")
+    shown = F.when(_place(seed, F.col("full"), "doc.") <= F.col("end"), F.col("full")).otherwise(F.col("full") - 1)
+    # The caller's columns stay in a struct of their own, so no name can clash.
+    copies = docs.select(F.struct("*").alias("doc")).join(plan, F.col("doc.source").eqNullSafe(F.col("_source"))).select(
+        "doc", F.explode(F.sequence(F.lit(0).cast("long"), shown)).alias("_pass"), "passes", "weight")
     # Passes follow each other, each source's spread over the whole stream.
-    along = F.least((F.col("_pass") + _place(seed, F.col("_pass"))) / F.col("passes"), F.lit(1 - 1e-12))
-    return copies.select(*named, F.struct(
+    along = F.least((F.col("_pass") + _place(seed, F.col("_pass"), "doc.")) / F.col("passes"), F.lit(1 - 1e-12))
+    return copies.select("doc.*", F.struct(
         "weight", F.col("_pass").cast("int").alias("pass"), F.floor(along * blocks).alias("block"),
         F.xxhash64(F.lit(seed), along).alias("place")).alias("_mix"))
