@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.llm import packing, quality, secret_scan, shingle_join, source_mix
-from nextcart.llm.common import read_table, scratch, written
+from nextcart.llm.common import named, read_table, scratch, written
 from nextcart.session import ship_package
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or are outliers among their peers."""
     ship_package(spark)
-    return quality.judge_documents(docs).filter("kept").select(docs.columns)
+    judged = quality.judge_documents(docs.select("text", "lang", "source", F.struct("*").alias("doc")))
+    return judged.filter("kept").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,25 +30,25 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     counts as the largest.
     """
     ship_package(spark)
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), scratch(spark, "copies"), "rows")
-    links = shingle_join.link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
-    placed = links.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), scratch(spark, "copies"), "rows")
+    links = shingle_join.link_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), size=5, percent=80)
+    placed = links.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
     first = placed.groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace passwords, keys and other secrets in the texts by a mark."""
     ship_package(spark)
-    return secret_scan.redact_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return secret_scan.redact_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*named(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources until the sources are even enough, and put all in mixed order."""
     order = ["_mix.block", "_mix.place", "doc_id"]
-    mixed = source_mix.mix_sources(docs, seed=17)
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
+    mixed = source_mix.mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")), seed=17)
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
