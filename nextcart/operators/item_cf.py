@@ -4,30 +4,34 @@ S(i, j) = users holding both i and j / sqrt(buyers of i x buyers of j), over the
 history X. A user's score for item j is the sum of S(i, j) over the items i they hold;
 their own purchases stay eligible and the diagonal of S is 1.
 
-Fitting is a self-join of X on the user (each user fans out to at most
-catalog-size squared pairs) with a partial aggregation on the item pair. Scoring has two
-plans:
-
-* ``broadcast``: S is catalog-sized, so when ``n_items^2`` fits the size limit it is
-  shipped once to every executor as a dense integer matrix and each task scores a
-  batch of users with NumPy and keeps only their top k;
-* ``join``: X joined to S on the item and summed per (user, item); used when S is
-  too large to ship, and as the brute-force check of the broadcast plan.
+Fitting is a self-join of X on the user with a partial aggregation on the item pair. Long
+histories are cut into blocks, and the pairs of two blocks are formed in one task, so a user
+who holds the whole catalog is spread over many.
+
+Scoring goes through S by blocks of columns. A block has a bounded size, is shipped to every
+executor as a dense integer matrix, and each task scores its users against it with NumPy and
+keeps the best k; the lists of the blocks are then merged. A catalog of a few thousand
+products is one block, and a larger one takes more of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextcart.functions.scores import SCALE, cosine, from_fixed, to_fixed
+from nextcart.functions.scores import SCALE, cosine, to_fixed
 from nextcart.operators import kernels
-from nextcart.operators.topk import pad_zero_scores, top_k_per_user
-from nextcart.session import ship_package, task_parallelism
+from nextcart.session import run_folder, ship_package, task_parallelism, written
 
+#: Size of a block of columns, which every executor holds.
 MAX_MATRIX_BYTES = 512 * 1024 * 1024
+#: Items of one user whose pairs are formed in one task.
+HISTORY_BLOCK = 500
 
 RECS_SCHEMA = T.StructType([
     T.StructField("user_idx", T.IntegerType()),
@@ -49,15 +53,24 @@ def item_buyers(history: DataFrame) -> DataFrame:
     return history.groupBy("item_idx").agg(F.count(F.lit(1)).alias("n_buyers"))
 
 
-def co_occurrence(history: DataFrame) -> DataFrame:
+def co_occurrence(history: DataFrame, block: int = HISTORY_BLOCK) -> DataFrame:
     """(item_idx, neighbor_idx, n_both): users holding both items, diagonal included.
 
-    Only pairs with item_idx <= neighbor_idx are counted; the catalog-sized result is mirrored.
+    A history of more than ``block`` items is dealt into parts, and each pair of its parts is
+    a task's work of its own; most histories are one part. Only pairs with
+    item_idx <= neighbor_idx are counted; the catalog-sized result is mirrored.
     """
-    a = history.select("user_idx", "item_idx")
-    b = history.select(F.col("user_idx").alias("_user"), F.col("item_idx").alias("neighbor_idx"))
-    held = (F.col("user_idx") == F.col("_user")) & (F.col("item_idx") <= F.col("neighbor_idx"))
-    counts = a.join(b, held).groupBy("item_idx", "neighbor_idx").agg(F.count(F.lit(1)).alias("n_both"))
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("user_idx")) / block)
+    held = history.select("user_idx", "item_idx", parts.alias("_parts")).withColumn(
+        "_part", F.pmod(F.hash("item_idx").cast("long"), F.col("_parts")))
+    held = held.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).select(
+        "user_idx", "item_idx", "_part", F.least("_part", "_other").alias("_i"), F.greatest("_part", "_other").alias("_j"))
+    a, b = (held.select("user_idx", "_i", "_j", F.col("item_idx").alias(item), F.col("_part").alias(part))
+            for item, part in (("item_idx", "_a"), ("neighbor_idx", "_b")))
+    # Pairs within a part are counted where it meets itself.
+    pairs = a.join(b, ["user_idx", "_i", "_j"]).filter(
+        (F.col("item_idx") <= F.col("neighbor_idx")) & ((F.col("_a") != F.col("_b")) | (F.col("_i") == F.col("_j"))))
+    counts = pairs.groupBy("item_idx", "neighbor_idx").agg(F.count(F.lit(1)).alias("n_both"))
     pair, mirrored = F.struct("item_idx", "neighbor_idx"), F.struct(
         F.col("neighbor_idx").alias("item_idx"), F.col("item_idx").alias("neighbor_idx"))
     both = F.when(F.col("item_idx") == F.col("neighbor_idx"), F.array(pair)).otherwise(F.array(pair, mirrored))
@@ -105,90 +118,93 @@ def user_items(users: DataFrame, history: DataFrame) -> DataFrame:
     return joined.repartition(task_parallelism(users.sparkSession), "user_idx")
 
 
-def similarity_matrix(similarity: DataFrame, n_items: int, max_bytes: int = MAX_MATRIX_BYTES) -> np.ndarray | None:
-    """S as a dense fixed-point matrix (integers held as float64), or None when n_items^2 exceeds ``max_bytes``."""
-    if n_items * n_items * 8 > max_bytes:
-        return None
-    table = similarity.select("item_idx", "neighbor_idx", "sim_fp").toArrow()
-    matrix = np.zeros((n_items, n_items), dtype=np.float64)
-    if table.num_rows:
-        rows = table.column("item_idx").to_numpy()
-        cols = table.column("neighbor_idx").to_numpy()
-        matrix[rows, cols] = table.column("sim_fp").to_numpy()
-    return matrix
-
-
-def scores_by_join(users: DataFrame, history: DataFrame, similarity: DataFrame) -> DataFrame:
-    """(user_idx, item_idx, score_fp) for reachable items, as a join and a sum."""
-    sim = similarity.select("item_idx", F.col("neighbor_idx").alias("_j"), "sim_fp")
-    return (
-        history.join(users.select("user_idx"), "user_idx", "left_semi")
-        .join(sim, "item_idx")
-        .groupBy("user_idx", F.col("_j").alias("item_idx"))
-        .agg(F.sum("sim_fp").alias("score_fp"))
-    )
+def column_blocks(n_items: int, max_bytes: int) -> list[tuple[int, int]]:
+    """Stretches of items (first, end) whose columns, dense over all items, fit the size limit."""
+    width = max(1, max_bytes // (8 * max(1, n_items)))
+    return [(first, min(first + width, n_items)) for first in range(0, n_items, width)]
 
 
-def recommend_by_join(users: DataFrame, history: DataFrame, similarity: DataFrame, n_items: int, k: int) -> DataFrame:
-    scores = scores_by_join(users, history, similarity)
-    padded = scores.unionByName(pad_zero_scores(users, k, n_items)).groupBy("user_idx", "item_idx").agg(
-        F.sum("score_fp").alias("score_fp")
-    )
-    return top_k_per_user(padded, k).select(
-        F.col("user_idx").cast("int"), F.col("item_idx").cast("int"), "score_fp",
-        from_fixed(F.col("score_fp")).alias("score"), "rank",
-    )
+def similarity_block(similarity: DataFrame, n_items: int, first: int, end: int) -> np.ndarray:
+    """Columns ``first`` to ``end`` of S as a dense fixed-point matrix (integers held as float64)."""
+    inside = (F.col("neighbor_idx") >= first) & (F.col("neighbor_idx") < end)
+    table = similarity.filter(inside).select("item_idx", "neighbor_idx", "sim_fp").toArrow()
+    matrix = np.zeros((n_items, end - first), dtype=np.float64)
+    if table.num_rows:
+        matrix[table.column("item_idx").to_numpy(), table.column("neighbor_idx").to_numpy() - first] = table.column("sim_fp").to_numpy()
+    return matrix
 
 
-def recommend_by_matrix(spark: SparkSession, users: DataFrame, history: DataFrame, matrix: np.ndarray,
-                        k: int, scale: float = float(SCALE), depth_col: str | None = None,
-                        integral: bool = True) -> DataFrame:
-    """Top-k per user from a broadcast catalog-sized matrix; emits k rows per user only.
+def by_column_blocks(lists: DataFrame, n_items: int, load: Callable[[int, int], np.ndarray], kernel: Callable,
+                     schema: T.StructType, max_bytes: int = MAX_MATRIX_BYTES) -> DataFrame:
+    """Run a kernel on user lists and each block of a catalog-by-catalog matrix; the results as one table.
 
-    With ``depth_col`` (a column of ``users``) each user gets its own list depth.
+    ``load`` gives the columns of a stretch of items. While there is more than one block, each
+    one's result is written before the next is shipped, so one block at a time is held.
     """
+    spark, blocks = lists.sparkSession, column_blocks(n_items, max_bytes)
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(matrix)
+    if len(blocks) > 1:
+        folder = run_folder(spark, "scores")
+        lists = written(lists, folder, "lists")
+    parts = []
+    for first, end in blocks or [(0, 0)]:
+        shared = spark.sparkContext.broadcast(load(first, end))
+
+        def run(batches, shared=shared, first=first):
+            yield from kernel(batches, shared.value, first_item=first)
+
+        part = lists.mapInPandas(run, schema)
+        if len(blocks) > 1:
+            part = written(part, folder, f"from{first}")
+            shared.destroy()
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def best_of_blocks(recs: DataFrame, n_items: int, k: int, max_bytes: int = MAX_MATRIX_BYTES, order: str = "score_fp",
+                   depths: DataFrame | None = None) -> DataFrame:
+    """Merge the lists of the blocks: k rows per user, or as many as ``depths`` (user_idx, depth) says."""
+    if len(column_blocks(n_items, max_bytes)) <= 1:
+        return recs
+    w = Window.partitionBy("user_idx").orderBy(F.desc(order), "item_idx")
+    ranked = recs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    if depths is None:
+        return ranked
+    return ranked.join(depths.select("user_idx", F.col("depth").alias("_depth")), "user_idx").filter("rank <= _depth").drop("_depth")
 
-    def run(batches):
-        yield from kernels.score_top_k(batches, shared.value, k, scale, depth_col=depth_col, integral=integral)
-
-    lists = user_items(users, history)
-    if depth_col:
-        lists = lists.join(users.select("user_idx", depth_col), "user_idx")
-    return lists.mapInPandas(run, RECS_SCHEMA)
 
+def item_cf_scores(spark: SparkSession, users: DataFrame, history: DataFrame, similarity: DataFrame,
+                   n_items: int, max_bytes: int = MAX_MATRIX_BYTES) -> DataFrame:
+    """(user_idx, item_idx, score) for every user and item with a positive score."""
+    kernel = partial(kernels.score_all, scale=float(SCALE), min_abs=0.0, integral=True)
+    similarity = _kept_between_blocks(similarity, n_items, max_bytes)
+    return by_column_blocks(user_items(users, history), n_items, partial(similarity_block, similarity, n_items), kernel,
+                            SCORES_SCHEMA, max_bytes)
 
-def all_scores_by_matrix(spark: SparkSession, users: DataFrame, history: DataFrame, matrix: np.ndarray,
-                         scale: float = float(SCALE), min_abs: float = 0.0, integral: bool = True) -> DataFrame:
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(matrix)
 
-    def run(batches):
-        yield from kernels.score_all(batches, shared.value, scale, min_abs, integral=integral)
+def item_cf_recommend(spark: SparkSession, users: DataFrame, history: DataFrame, similarity: DataFrame,
+                      n_items: int, k: int = 10, max_bytes: int = MAX_MATRIX_BYTES, depth_col: str | None = None) -> DataFrame:
+    """(user_idx, item_idx, score_fp, score, rank): top k per user of ``users``, zero scores included.
 
-    return user_items(users, history).mapInPandas(run, SCORES_SCHEMA)
+    With ``depth_col`` (a column of ``users``) each user gets a list of its own length, at most k.
+    """
+    similarity = _kept_between_blocks(similarity, n_items, max_bytes)
+    return recommend_by_blocks(users, history, n_items, partial(similarity_block, similarity, n_items), k, max_bytes, depth_col)
 
 
-def item_cf_scores(spark: SparkSession, users: DataFrame, history: DataFrame, similarity: DataFrame,
-                   n_items: int, method: str = "auto") -> DataFrame:
-    """(user_idx, item_idx, score) for every user and item with a positive score."""
-    matrix = similarity_matrix(similarity, n_items) if method in ("auto", "broadcast") else None
-    if matrix is not None:
-        return all_scores_by_matrix(spark, users, history, matrix)
-    return scores_by_join(users, history, similarity).select(
-        F.col("user_idx").cast("int"), F.col("item_idx").cast("int"), from_fixed(F.col("score_fp")).alias("score")
-    )
+def recommend_by_blocks(users: DataFrame, history: DataFrame, n_items: int, load: Callable[[int, int], np.ndarray], k: int,
+                        max_bytes: int = MAX_MATRIX_BYTES, depth_col: str | None = None) -> DataFrame:
+    """Top k per user by the fixed-point matrix whose columns ``load`` gives."""
+    lists = user_items(users, history)
+    depths = users.select("user_idx", F.col(depth_col).alias("depth")) if depth_col else None
+    if depth_col:
+        lists = lists.join(depths, "user_idx")
+    kernel = partial(kernels.score_top_k, k=k, scale=float(SCALE), integral=True, depth_col="depth" if depth_col else None)
+    return best_of_blocks(by_column_blocks(lists, n_items, load, kernel, RECS_SCHEMA, max_bytes), n_items, k, max_bytes, depths=depths)
 
 
-def item_cf_recommend(spark: SparkSession, users: DataFrame, history: DataFrame, similarity: DataFrame,
-                      n_items: int, k: int = 10, method: str = "auto") -> DataFrame:
-    """(user_idx, item_idx, score_fp, score, rank): top k per user of ``users``, zero scores included."""
-    if method not in ("auto", "broadcast", "join"):
-        raise ValueError(f"unknown method {method}")
-    matrix = similarity_matrix(similarity, n_items) if method != "join" else None
-    if matrix is None:
-        if method == "broadcast":
-            raise ValueError("similarity matrix exceeds the broadcast size limit")
-        return recommend_by_join(users, history, similarity, n_items, k)
-    return recommend_by_matrix(spark, users, history, matrix, k)
+def _kept_between_blocks(similarity: DataFrame, n_items: int, max_bytes: int) -> DataFrame:
+    """S itself for one block; written, so that it is computed once, for several."""
+    if len(column_blocks(n_items, max_bytes)) <= 1:
+        return similarity
+    return written(similarity.select("item_idx", "neighbor_idx", "sim_fp"), run_folder(similarity.sparkSession, "similarity"), "similarity")

@@ -73,10 +73,10 @@ def top_k_rows(scores: np.ndarray, k: int) -> np.ndarray:
 
 def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, scale: float,
                 user_col: str = "user_idx", items_col: str = "items", depth_col: str | None = None,
-                integral: bool = False) -> Iterator[pd.DataFrame]:
+                integral: bool = False, first_item: int = 0) -> Iterator[pd.DataFrame]:
     """Top-k rows (user, item_idx, score_fp, score, rank) for each input user.
 
-    With ``depth_col`` each user keeps its own number of rows (at most ``k``).
+    The matrix holds the columns of the items from ``first_item`` on. With ``depth_col`` each user keeps its own number of rows (at most ``k``).
     """
     for pdf in batches:
         if pdf.empty:
@@ -94,7 +94,7 @@ def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, sca
             picked = np.take_along_axis(scores, top, axis=1)
             out = pd.DataFrame({
                 user_col: np.repeat(users[lo:hi], kk).astype(np.int32),
-                "item_idx": top.reshape(-1).astype(np.int32),
+                "item_idx": (top.reshape(-1) + first_item).astype(np.int32),
                 "score_fp": picked.reshape(-1).astype(np.int64) if np.issubdtype(picked.dtype, np.integer)
                 else np.zeros(picked.size, dtype=np.int64),
                 "score": (picked.reshape(-1) / scale).astype(np.float64),
@@ -106,7 +106,8 @@ def score_top_k(batches: Iterator[pd.DataFrame], matrix: np.ndarray, k: int, sca
 
 
 def score_all(batches: Iterator[pd.DataFrame], matrix: np.ndarray, scale: float, min_abs: float,
-              user_col: str = "user_idx", items_col: str = "items", integral: bool = False) -> Iterator[pd.DataFrame]:
+              user_col: str = "user_idx", items_col: str = "items", integral: bool = False,
+              first_item: int = 0) -> Iterator[pd.DataFrame]:
     """Every (user, item_idx, score) whose |score| exceeds ``min_abs``."""
     for pdf in batches:
         if pdf.empty:
@@ -119,6 +120,6 @@ def score_all(batches: Iterator[pd.DataFrame], matrix: np.ndarray, scale: float,
             rows, cols = np.nonzero(np.abs(scores) > min_abs)
             yield pd.DataFrame({
                 user_col: users[lo:hi][rows].astype(np.int32),
-                "item_idx": cols.astype(np.int32),
+                "item_idx": (cols + first_item).astype(np.int32),
                 "score": scores[rows, cols],
             })

@@ -8,7 +8,6 @@ exclusions and the threshold apply before the cut, so lists may be short or empt
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,13 +64,12 @@ def normalise_requests(requests: DataFrame) -> DataFrame:
 
 
 def serve_filtered(spark: SparkSession, requests: DataFrame, prep: Prepared, similarity: DataFrame,
-                   ranking: DataFrame | None = None, matrix: np.ndarray | None = None) -> tuple[DataFrame, DataFrame]:
+                   ranking: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Answer valid requests and return (answers, rejected).
 
     Each user needs at most max(top_k + excluded) candidates over their requests, so the
     model emits exactly that depth per user; the filters and the final cut then run per
-    request with a window over those candidates. A caller answering many request tables
-    against one model passes the dense similarity ``matrix`` built once.
+    request with a window over those candidates.
     """
     tagged = normalise_requests(requests)
     rejected = tagged.filter(F.col("reason").isNotNull())
@@ -82,13 +80,8 @@ def serve_filtered(spark: SparkSession, requests: DataFrame, prep: Prepared, sim
 
     known = per_user.join(prep.users, "user_id")
     max_depth = known.agg(F.max("depth")).first()[0] or 0
-    if max_depth and matrix is None:
-        matrix = item_cf.similarity_matrix(similarity, n_items)
-    if max_depth and matrix is not None:
-        scored = item_cf.recommend_by_matrix(spark, known.select("user_idx", "depth"), prep.history, matrix,
-                                             max_depth, depth_col="depth")
-    else:
-        scored = item_cf.recommend_by_join(known.select("user_idx"), prep.history, similarity, n_items, max(max_depth, 1))
+    scored = item_cf.item_cf_recommend(spark, known.select("user_idx", "depth"), prep.history, similarity, n_items,
+                                       max(max_depth, 1), depth_col="depth")
     known_cands = scored.join(prep.users, "user_idx").select(
         "user_id", "item_idx", "score", F.col("rank").alias("pos")
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -178,27 +177,12 @@ def item_cf_grid_recs(spark: SparkSession, users: DataFrame, history: DataFrame,
 
     Similarity is computed once; each level's truncated matrix is derived from it.
     """
-    sim = item_cf.item_cosine(history)
-    matrix = item_cf.similarity_matrix(sim, n_items)
-    frames = []
-    for m in levels:
-        if matrix is not None:
-            recs = item_cf.recommend_by_matrix(spark, users, history, truncate_dense(matrix, m), k)
-        else:
-            recs = item_cf.recommend_by_join(users, history, item_cf.truncate_similarity(sim, m), n_items, k)
-        frames.append(recs.withColumn("top_m", F.lit(m).cast("int")))
+    sim = written(item_cf.item_cosine(history), run_folder(spark, "truncation"), "similarity")
+    frames = [item_cf.item_cf_recommend(spark, users, history, item_cf.truncate_similarity(sim, m), n_items, k)
+              .withColumn("top_m", F.lit(m).cast("int")) for m in levels]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def truncate_dense(matrix: np.ndarray, top_m: int) -> np.ndarray:
-    """Per row keep entries at or above the row's m-th largest positive value (ties kept)."""
-    if top_m >= matrix.shape[1]:
-        return matrix
-    thr = -np.partition(-matrix, top_m - 1, axis=1)[:, top_m - 1]
-    thr = np.where(thr > 0, thr, 1)
-    return np.where(matrix >= thr[:, None], matrix, 0)
-
-
 def item_cf_truncation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean metrics at 10 of item CF on all eval users for each truncation level."""
     prep = prepared(spark, data_dir)

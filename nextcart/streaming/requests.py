@@ -3,8 +3,9 @@
 Request files (``user_id, top_k, exclude_items, min_score_threshold``) land in a folder.
 A Structured Streaming query reads them with the declared request schema, and each
 micro-batch is answered by the same filtered serving as the batch job
-(``nextcart.operators.serving.serve_filtered``), against one item-based model whose
-dense similarity matrix is built once when the stream starts.
+(``nextcart.operators.serving.serve_filtered``), against one item-based model that is
+written once when the stream starts. A request that was answered before, in whichever
+micro-batch, is not answered again: the stream keeps the distinct requests as keyed state.
 
 Every micro-batch writes its answers and its rejected requests below
 ``batch_id=<n>`` with overwrite, so a batch replayed after a failure replaces its own
@@ -16,14 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nextcart.operators import item_cf, popularity, serving
+from nextcart.operators import popularity, serving
 from nextcart.operators.prepare import Prepared
-from nextcart.session import join_path, run_folder
+from nextcart.session import join_path, run_folder, written
 from nextcart.sources.tables import RAW_SCHEMAS
 
 REQUEST_SCHEMA = RAW_SCHEMAS["rec_requests"]
@@ -36,18 +35,16 @@ class ServingModel:
     prep: Prepared
     similarity: DataFrame
     ranking: DataFrame
-    matrix: np.ndarray | None
 
     @classmethod
     def of(cls, prep: Prepared, similarity: DataFrame) -> "ServingModel":
-        """Persist the model tables once; build the dense matrix when it fits the broadcast limit."""
-        sim = similarity.persist(StorageLevel.MEMORY_AND_DISK)
-        ranking = popularity.popularity_ranking(prep.history, prep.catalog).persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(prep, sim, ranking, item_cf.similarity_matrix(sim, prep.n_items))
+        """Write the model tables once; every micro-batch reads them."""
+        folder = run_folder(similarity.sparkSession, "serving-model")
+        ranking = popularity.popularity_ranking(prep.history, prep.catalog)
+        return cls(prep, written(similarity, folder, "similarity"), written(ranking, folder, "ranking"))
 
     def answer(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return serving.serve_filtered(requests.sparkSession, requests, self.prep, self.similarity,
-                                      self.ranking, self.matrix)
+        return serving.serve_filtered(requests.sparkSession, requests, self.prep, self.similarity, self.ranking)
 
 
 def read_request_stream(spark: SparkSession, request_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,7 +73,9 @@ def start_request_stream(spark: SparkSession, requests: DataFrame, model: Servin
         answers.write.mode("overwrite").parquet(join_path(out_dir, "answers", f"batch_id={batch_id}"))
         rejected.write.mode("overwrite").parquet(join_path(out_dir, "rejected", f"batch_id={batch_id}"))
 
-    writer = requests.writeStream.foreachBatch(answer_batch).option("checkpointLocation", checkpoint)
+    # Requests are told apart with their defaults filled in.
+    distinct = serving.normalise_requests(requests).select(*REQUEST_SCHEMA.names).dropDuplicates()
+    writer = distinct.writeStream.foreachBatch(answer_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,10 +36,10 @@ def small_shop(spark):
     return sim, history, users, ranking, Prepared(None, catalog, items, None, users, history, None)
 
 
-@pytest.mark.parametrize("method", ["broadcast", "join"])
-def test_item_scores_add_up_over_purchases(spark, small_shop, method):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 8])
+def test_item_scores_add_up_over_purchases(spark, small_shop, max_bytes):
     sim, history, users, *_ = small_shop
-    scores = item_cf.item_cf_scores(spark, users, history, sim, 5, method)
+    scores = item_cf.item_cf_scores(spark, users, history, sim, 5, max_bytes)
     got = {(r.user_idx, r.item_idx): round(r.score, 6) for r in scores.collect()}
     assert got == {(0, 0): 1.0, (0, 3): 1.0, (0, 4): 0.6, (0, 1): 0.3}
 
@@ -102,6 +103,15 @@ def test_item_cosine_values(five_users):
     assert all(s[(i, j)] == pytest.approx(s[(j, i)]) for i, j in s)
 
 
+def test_pairs_of_long_histories_are_counted_once(spark):
+    """Histories cut into parts of three items count like whole ones."""
+    rows = [(u, i) for u in range(6) for i in range(0, 20, u + 1)]
+    history = spark.createDataFrame(rows, "user_idx int, item_idx int")
+    whole, parts = ({tuple(r) for r in item_cf.co_occurrence(history, block=b).collect()} for b in (500, 3))
+    held = {u: {i for v, i in rows if v == u} for u in range(6)}
+    assert whole == parts == {(i, j, n) for i in range(20) for j in range(20) if (n := sum({i, j} <= h for h in held.values()))}
+
+
 def test_truncation_keeps_ties(five_users):
     history, _ = five_users
     kept = item_cf.truncate_similarity(item_cf.item_cosine(history), 2).collect()
@@ -111,11 +121,11 @@ def test_truncation_keeps_ties(five_users):
     assert rows == {0: {0, 1, 2}, 1: {0, 1}, 2: {0, 2}, 3: {3}}
 
 
-@pytest.mark.parametrize("method", ["broadcast", "join"])
-def test_padding_and_ties(spark, five_users, method):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 64])
+def test_padding_and_ties(spark, five_users, max_bytes):
     history, users = five_users
     sim = item_cf.item_cosine(history)
-    recs = item_cf.item_cf_recommend(spark, users, history, sim, 4, 2, method).collect()
+    recs = item_cf.item_cf_recommend(spark, users, history, sim, 4, 2, max_bytes).collect()
     lists = {}
     for r in sorted(recs, key=lambda r: (r.user_idx, r.rank)):
         lists.setdefault(r.user_idx, []).append(r.item_idx)
@@ -141,6 +151,23 @@ def test_user_neighbours_and_votes(spark, five_users):
     assert 3 not in scores
 
 
+@pytest.mark.parametrize("max_pool_entries", [10_000, 150])
+def test_nearest_users_match_comparing_all(spark, max_pool_entries):
+    """Histories of 1 to 60 items, so that most pairs are ruled out by size."""
+    draw = random.Random(14)
+    held = {u: set(draw.sample(range(80), draw.choice([1, 2, 3, 5, 8, 20, 60]))) for u in range(120)}
+    history = spark.createDataFrame([(u, i) for u, items in held.items() for i in items], "user_idx int, item_idx int")
+    queries = spark.createDataFrame([(u,) for u in range(0, 125, 2)], "user_idx int")
+    pool = spark.createDataFrame([(u,) for u in range(0, 125) if u % 5], "user_idx int")
+    found = user_cf.user_knn(spark, queries, history, pool, 4, max_pool_entries)
+    want = set()
+    for u in range(0, 120, 2):
+        near = [(-math.floor(len(held[u] & held[v]) / math.sqrt(len(held[u]) * len(held[v])) * 1e9 + 0.5), v)
+                for v in held if v % 5 and v != u and held[u] & held[v]]
+        want |= {(u, v, -s, rank) for rank, (s, v) in enumerate(sorted(near)[:4], 1)}
+    assert {(r.user_idx, r.neighbor_idx, r.sim_fp, r.rank) for r in found.collect()} == want
+
+
 def test_user_knn_chunked_pool_matches_single_chunk(spark, five_users):
     history, users = five_users
     one = user_cf.user_knn(spark, users, history, users, 3).collect()

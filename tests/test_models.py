@@ -33,6 +33,26 @@ def test_svd_scores_match_numpy(spark, matrix):
     assert np.allclose(got, expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("shape", [(60, 12, 4), (300, 150, 8)])
+def test_svd_without_the_gram_matrix_matches_numpy(spark, shape):
+    """Blocks of a few columns stand for a catalog whose Gram matrix has no room."""
+    n_users, n_items, r = shape
+    x = (np.random.default_rng(5).random((n_users, n_items)) < np.linspace(0.5, 0.02, n_items)).astype(float)
+    x[5] = 0
+    users, history = spark.createDataFrame([(u,) for u in range(n_users)], "user_idx int"), _history(spark, x)
+    fit = factors.fit_svd(history, n_users, n_items, r, max_bytes=n_items * 8 * 7)
+    _, singular, vt = np.linalg.svd(x, full_matrices=False)
+    expected = x @ vt[:r].T @ vt[:r]
+    assert np.allclose(fit.eigenvalues, singular[:r] ** 2) and np.allclose(fit.buyers, x.sum(0))
+    got = np.zeros_like(expected)
+    for row in factors.svd_scores(spark, users, history, fit, max_bytes=n_items * 8 * 50).collect():
+        got[row.user_idx, row.item_idx] = row.score
+    assert np.allclose(got, expected, atol=1e-7)
+    best = factors.factor_recommend_svd(spark, users, history, fit, 5, max_bytes=n_items * 8 * 50).collect()
+    assert len(best) == 5 * n_users
+    assert all(abs(row.score - np.sort(expected[row.user_idx])[-row.rank]) < 1e-7 for row in best)
+
+
 def test_explained_variance_matches_numpy(spark, matrix):
     fit = factors.fit_svd(_history(spark, matrix), matrix.shape[0], matrix.shape[1], 4)
     _, _, vt = np.linalg.svd(matrix, full_matrices=False)
@@ -48,6 +68,9 @@ def test_factor_top_k_from_saved_factors(spark, matrix):
     direct = factors.factor_recommend_svd(spark, users, hist, fit, 3).collect()
     saved = factors.recommend_from_factors(spark, factors.user_factors(spark, users, hist, fit),
                                            factors.item_factors_frame(spark, fit), 3).collect()
+    blocks = factors.recommend_from_factors(spark, factors.user_factors(spark, users, hist, fit),
+                                            factors.item_factors_frame(spark, fit), 3, max_bytes=12 * 8 * 5).collect()
+    assert sorted(saved) == sorted(blocks)
     a = {(r.user_idx, r.rank): (r.item_idx, round(r.score, 9)) for r in direct}
     b = {(r.user_idx, r.rank): (r.item_idx, round(r.score, 9)) for r in saved}
     assert a.keys() == b.keys()

@@ -119,12 +119,12 @@ def test_job_matches_reference_sql(spark, data_dir, job, sql):
     assert _rows(got) == _rows(want)
 
 
-def test_broadcast_and_join_plans_agree(spark):
+def test_one_and_many_column_blocks_agree(spark):
     data_dir = _dirs()[0]
     prep = prepared(spark, data_dir)
     sim = item_cf.item_cosine(prep.history)
-    a = item_cf.item_cf_recommend(spark, prep.users, prep.history, sim, prep.n_items, 10, "broadcast")
-    b = item_cf.item_cf_recommend(spark, prep.users, prep.history, sim, prep.n_items, 10, "join")
+    a = item_cf.item_cf_recommend(spark, prep.users, prep.history, sim, prep.n_items, 10)
+    b = item_cf.item_cf_recommend(spark, prep.users, prep.history, sim, prep.n_items, 10, max_bytes=prep.n_items * 8 * 40)
     cols = ["user_idx", "item_idx", "score_fp", "rank"]
     assert a.select(*cols).exceptAll(b.select(*cols)).isEmpty()
     assert b.select(*cols).exceptAll(a.select(*cols)).isEmpty()

@@ -44,6 +44,8 @@ def test_stream_answers_each_new_file_once(spark):
         (10, None, None, None), (10, 2, [100, None], None), (10, 2, [100, None], None),
         (999, 1, None, None), (-1, None, None, None), (20, 101, None, None),
     ])
+    # The second file repeats two answered requests, one of them with its defaults spelled out.
+    repeated = [(10, 2, [100], 0.0), (10, 5, [], None)]
     second = _requests(spark, [(20, 3, [], 0.5), (10, 5, None, 0.6), (20, 3, None, 1.5)])
 
     first.write.mode("append").parquet(request_dir)
@@ -56,7 +58,7 @@ def test_stream_answers_each_new_file_once(spark):
     assert got.exceptAll(want_first).isEmpty() and want_first.exceptAll(got).isEmpty()
     assert spark.read.parquet(join_path(out, "rejected")).count() == rejected_first.count() == 2
 
-    second.write.mode("append").parquet(request_dir)
+    second.unionByName(_requests(spark, repeated)).write.mode("append").parquet(request_dir)
     _run(spark, request_dir, model, out, checkpoint)
     answers = rs.read_answers(spark, out)
     assert answers.select("batch_id").distinct().count() == 2
