@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextcart.operators.item_cf import co_occurrence
 from nextcart.operators.profile import summary_aggs
 
 SEGMENTS = ["ocasional", "regular", "super_user"]  # segment labels, spelling as used in reports
@@ -230,3 +231,24 @@ def user_purchase_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.try_divide(n_lines.cast("double"), F.col("n_prior_orders")).alias("mean_basket_size"),
         F.col("reorder_ratio").cast("double"),
     )
+
+
+def association_rules(lines: DataFrame, min_support: int = 1000) -> DataFrame:
+    """(product_a, product_b, n_orders, support, confidence, lift) of products bought together.
+
+    Keeps ordered pairs that at least one in ``min_support`` orders holds. A pair is never in
+    more orders than either product, so rare products go before any pairs are formed; what is
+    left per order is small, and so is the number of different pairs.
+    """
+    held = lines.select("order_id", "product_id").distinct()
+    total = held.agg(F.countDistinct("order_id").alias("n")).first()["n"]
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") * min_support >= total)
+    common = held.join(orders.select("product_id"), "product_id", "left_semi")
+    pairs = co_occurrence(common.select(F.col("order_id").alias("user_idx"), F.col("product_id").alias("item_idx"))).filter(
+        (F.col("item_idx") != F.col("neighbor_idx")) & (F.col("n_both") * min_support >= total))
+    of_a, of_b = (orders.select(F.col("product_id").alias(f"product_{k}"), F.col("n").alias(f"n_{k}")) for k in "ab")
+    confidence = F.col("n_both") / F.col("n_a")
+    return pairs.select(F.col("item_idx").alias("product_a"), F.col("neighbor_idx").alias("product_b"), "n_both").join(
+        of_a, "product_a").join(of_b, "product_b").select(
+        "product_a", "product_b", F.col("n_both").alias("n_orders"), (F.col("n_both") / F.lit(total)).alias("support"),
+        confidence.alias("confidence"), (confidence / (F.col("n_b") / F.lit(total))).alias("lift"))

@@ -18,6 +18,8 @@ An optional ``group`` column (model, trial or split) evaluates many lists in one
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,3 +99,23 @@ def coverage_at_k(recs: DataFrame, n_items: int, k: int, group: str | None = Non
     return agg.withColumn(
         "coverage", (F.col("n_distinct") / F.lit(float(n_items))) if n_items > 0 else F.lit(0.0)
     )
+
+
+def paired_differences(per_user: DataFrame, metric: str, group: str, group_values: list[str]) -> DataFrame:
+    """Each pair of groups compared user by user: mean difference with its 95 % confidence interval.
+
+    ``per_user`` holds one row per user and group. Returns (<group>_a, <group>_b, n_users,
+    mean_diff, std_error, ci_low, ci_high, n_a_better, n_b_better), the pairs in the order of
+    ``group_values``. A single user gives a difference but no interval.
+    """
+    wide = per_user.groupBy("user_idx").pivot(group, group_values).agg(F.first(metric))
+    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), (F.col(a) - F.col(b)).alias("d"))
+                      for a, b in combinations(group_values, 2)])
+    found = wide.select(F.explode(pairs).alias("pair")).select("pair.*").groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg("d").alias("mean_diff"),
+        (F.stddev_samp("d") / F.sqrt(F.count(F.lit(1)))).alias("std_error"),
+        F.count_if(F.col("d") > 0).alias("n_a_better"), F.count_if(F.col("d") < 0).alias("n_b_better"))
+    return found.select(
+        F.col("a").alias(f"{group}_a"), F.col("b").alias(f"{group}_b"), "n_users", "mean_diff", "std_error",
+        (F.col("mean_diff") - 1.96 * F.col("std_error")).alias("ci_low"),
+        (F.col("mean_diff") + 1.96 * F.col("std_error")).alias("ci_high"), "n_a_better", "n_b_better")

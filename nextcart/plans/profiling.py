@@ -324,6 +324,23 @@ LEFT JOIN pairs ON pairs.pa = ta.product_id AND pairs.pb = tb.product_id
 """
 
 
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together in at least one of a thousand orders, with support, confidence and lift."""
+    return baskets.association_rules(_lines(spark, data_dir))
+
+
+ASSOCIATION_RULES_SQL = PRIOR_LINES_SQL + """,
+held AS (SELECT DISTINCT order_id, product_id FROM prior_lines),
+total AS (SELECT count(DISTINCT order_id) AS n FROM held),
+sizes AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+together AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+             FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, n_orders, n_orders / t.n AS support, n_orders / a.n AS confidence, n_orders / a.n / (b.n / t.n) AS lift
+FROM together CROSS JOIN total t JOIN sizes a ON product_a = a.product_id JOIN sizes b ON product_b = b.product_id
+WHERE n_orders * 1000 >= t.n
+"""
+
+
 def order_size_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prior order with its size and its user's segment."""
     return baskets.order_size_by_segment(_lines(spark, data_dir),

@@ -514,6 +514,17 @@ def saved_model_lists(spark: SparkSession, folder: str, users: DataFrame, store:
     return users.join(ranked, "user_idx").select("user_id", F.col("ranked.product_id").alias("products"))
 
 
+def compare_models_pairwise(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whether one saved model's lead in recall over another is more than chance, on the same test users."""
+    store, dirs = fit_all_models(spark, data_dir, root or run_folder(spark, "pairwise"))
+    users = store.split_users("test")
+    lists = reduce(DataFrame.unionByName, [
+        recommend_with_saved(spark, *stores.load_model(spark, folder), users, store).select(
+            "user_idx", "item_idx", "rank", F.lit(model).alias("model")) for model, folder in dirs.items()])
+    recalls = metrics.per_user_metrics(lists, store.truth("test"), K, "model", MODELS)
+    return metrics.paired_differences(recalls, "recall_at_k", "model", MODELS)
+
+
 def json_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data profile, split metadata and per-model metrics as JSON and read them back.
 

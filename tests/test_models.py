@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nextcart.operators import factors, kernels, neural
+from nextcart.operators import factors, kernels, metrics, neural
 
 
 def _history(spark, x: np.ndarray):
@@ -170,3 +170,19 @@ def test_shared_average_is_example_weighted(spark):
     assert loss == pytest.approx(1.0)
     assert np.allclose(state.flat(), want, rtol=1e-12, atol=1e-12)
     assert state.step == template.step + 4
+
+
+def test_paired_differences_by_hand(spark):
+    # Made-up recalls of three models on four users.
+    recalls = {"x": [0.5, 0.2, 0.0, 1.0], "y": [0.25, 0.2, 0.5, 0.0], "z": [0.0, 0.0, 0.0, 0.0]}
+    table = spark.createDataFrame([(u, m, r) for m, rs in recalls.items() for u, r in enumerate(rs)], "user_idx int, model string, recall double")
+    found = {(r.model_a, r.model_b): r for r in metrics.paired_differences(table, "recall", "model", ["x", "y", "z"]).collect()}
+    assert found.keys() == {("x", "y"), ("x", "z"), ("y", "z")}
+    for (a, b), r in found.items():
+        d = np.array(recalls[a]) - recalls[b]
+        assert (r.n_users, r.n_a_better, r.n_b_better) == (4, (d > 0).sum(), (d < 0).sum())
+        assert [r.mean_diff, r.std_error] == pytest.approx([d.mean(), d.std(ddof=1) / 2])
+        assert [r.ci_low, r.ci_high] == pytest.approx([d.mean() - 0.98 * d.std(ddof=1), d.mean() + 0.98 * d.std(ddof=1)])
+    assert found["x", "z"].mean_diff == pytest.approx(found["x", "y"].mean_diff + found["y", "z"].mean_diff)
+    one = metrics.paired_differences(table.filter("user_idx = 0"), "recall", "model", ["x", "y"]).first()
+    assert one.mean_diff == 0.25 and one.std_error is None and one.ci_low is None and one.ci_high is None

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from nextcart.operators import item_cf
-from nextcart.plans import evaluation, item_cf_jobs, preparation, profiling, recommender_jobs, serving_jobs
+from nextcart.plans import evaluation, item_cf_jobs, next_baskets, preparation, profiling, recommender_jobs, serving_jobs
 from nextcart.plans.common import prepared
 
 TABLES = ["aisles", "departments", "products", "basket_orders", "order_products_prior",
@@ -38,6 +38,12 @@ CASES = [
     (profiling.department_purchases, profiling.DEPARTMENT_PURCHASES_SQL),
     (profiling.basket_incidence, profiling.BASKET_INCIDENCE_SQL),
     (profiling.co_purchase, profiling.CO_PURCHASE_SQL),
+    (profiling.association_rules, profiling.ASSOCIATION_RULES_SQL),
+    (next_baskets.predict_test_baskets, next_baskets.PREDICT_TEST_BASKETS_SQL),
+    (next_baskets.item_cf_weighted_by_frequency, next_baskets.ITEM_CF_WEIGHTED_BY_FREQUENCY_SQL),
+    (next_baskets.repeat_purchase_recommend, next_baskets.REPEAT_PURCHASE_RECOMMEND_SQL),
+    (next_baskets.products_due_again, next_baskets.PRODUCTS_DUE_AGAIN_SQL),
+    (next_baskets.reorder_features, next_baskets.REORDER_FEATURES_SQL),
     (profiling.order_size_by_segment, profiling.ORDER_SIZE_BY_SEGMENT_SQL),
     (profiling.segment_box_stats, profiling.SEGMENT_BOX_STATS_SQL),
     (preparation.top_n_catalog, preparation.TOP_N_CATALOG_SQL),
