@@ -255,6 +255,7 @@ def train_ncf(spark: SparkSession, store: PreparedStore, folder: str, config: ne
     config = config or neural.NcfConfig(seed=seed)
     n_items = _n_items(store)
     positives = store.truth("train")
+    config = neural.sharded(config, positives.count())
     val_sample = split.sample_users(store.split_users("validation"), "user_idx", NCF_VAL_SAMPLE, seed, "ncf_validation")
     val_truth = store.truth("validation").join(val_sample, "user_idx", "left_semi")
 
@@ -310,7 +311,7 @@ def trained_ncf(spark: SparkSession, store: PreparedStore, folder: str, config:
     history, progress = train_ncf(spark, store, folder, config, epochs)
     best = join_path(folder, f"epoch={progress['best_epoch']}")
     tables = {name: spark.read.parquet(join_path(best, name)) for name in ("shared", "users")}
-    return Model("ncf", tables, {**config.as_params(), "best_epoch": progress["best_epoch"]}), history, progress
+    return Model("ncf", tables, {**progress["params"], "best_epoch": progress["best_epoch"]}), history, progress
 
 
 def train_ncf_model(spark: SparkSession, data_dir: str, prepared_dir: str | None = None,
@@ -558,7 +559,7 @@ def ncf_negative_sampling(spark: SparkSession, data_dir: str, epoch: int = 1, se
 
 
 def _one_epoch(spark: SparkSession, store: PreparedStore, folder: str, seed: int = SEED):
-    config = neural.NcfConfig(seed=seed)
+    config = neural.sharded(neural.NcfConfig(seed=seed), store.truth("train").count())
     n_items = _n_items(store)
     state = neural.init_shared(config, n_items)
     user_state = neural.init_user_state(store.users, config)

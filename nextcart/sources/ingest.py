@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nextcart.session import join_path
@@ -61,14 +60,13 @@ def ingest_basket_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     tables = BasketTables(spark, data_dir)
     rows = []
     for name in BASKET_TABLES:
-        tagged = tag_rows(name, tables.table(name), tables).persist(StorageLevel.MEMORY_AND_DISK)
-        good = tagged.filter(F.col("reason").isNull()).drop("reason")
-        bad = tagged.filter(F.col("reason").isNotNull())
-        good.write.mode("overwrite").parquet(join_path(out_dir, "tables", name))
-        bad.write.mode("overwrite").parquet(join_path(out_dir, "quarantine", name))
-        counts = tagged.agg(F.count(F.lit(1)).alias("n_read"), F.count("reason").alias("n_quarantined")).first()
-        tagged.unpersist()
-        rows.append((name, counts["n_read"], counts["n_read"] - counts["n_quarantined"], counts["n_quarantined"]))
+        tagged = tag_rows(name, tables.table(name), tables)
+        valid, counts = F.col("reason").isNull(), []
+        for part, folder in ((tagged.filter(valid).drop("reason"), "tables"), (tagged.filter(~valid), "quarantine")):
+            written = Observation()  # counts the rows on their way to the files
+            part.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(join_path(out_dir, folder, name))
+            counts.append(written.get["n"])
+        rows.append((name, sum(counts), *counts))
     return spark.createDataFrame(rows, "table_name string, n_read bigint, n_written bigint, n_quarantined bigint")
 
 

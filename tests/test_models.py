@@ -186,3 +186,9 @@ def test_paired_differences_by_hand(spark):
     assert found["x", "z"].mean_diff == pytest.approx(found["x", "y"].mean_diff + found["y", "z"].mean_diff)
     one = metrics.paired_differences(table.filter("user_idx = 0"), "recall", "model", ["x", "y"]).first()
     assert one.mean_diff == 0.25 and one.std_error is None and one.ci_low is None and one.ci_high is None
+
+
+def test_shards_follow_from_the_examples():
+    config = neural.NcfConfig(negative_ratio=4)
+    assert [neural.sharded(config, n).n_shards for n in (0, 1000, 1_600_000, 20_000_000)] == [8, 8, 8, 100]
+    assert neural.sharded(neural.NcfConfig(n_shards=3), 10**9).n_shards == 3
