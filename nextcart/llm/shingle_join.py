@@ -9,6 +9,10 @@ Equal sets are one class, and classes with equal prefixes and size one group, so
 a document take part once. Groups meet on the shingles of their prefixes; pairs of groups
 are filtered by size and position, expanded to their members, and verified on the texts.
 
+Of two sets that link, the smaller one shares a shingle in an even shorter part of its
+prefix. Pages of one template, which share common shingles but are not alike, have none of
+these there and so never meet.
+
 Links are only needed to connect documents, which spares the pairs within large groups of
 near copies. First each group is held against one other group per shingle, the one with the
 rarest text of its own. What then is connected needs no further look; all remaining
@@ -74,6 +78,11 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def _posted(n: Column, percent: int) -> Column:
+    """How many shingles a set must show to share one with every set of at least its size that it links to."""
+    return n - F.ceil(2 * percent * n / (100 + percent)) + 1
+
+
 def _count_uses(docs: DataFrame, size: int) -> np.ndarray:
     """How often shingles are used, over all documents, in a fixed number of counters."""
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("counts", T.BinaryType())])
@@ -241,8 +250,9 @@ def _unconnected(met: DataFrame, members: DataFrame, found: DataFrame, percent:
     seats = seats.join(open_, "shingle")
     a, b = (seats.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("group_id", "n", "at", "hub", "low", "high", "size")]) for k in "ab")
     seen = F.col("hub_a").isin(F.col("group_id_a"), F.col("group_id_b")) & (F.col("size_a") == 1) & (F.col("size_b") == 1)
-    apart = a.join(b, "shingle").filter(
-        (F.col("group_id_a") < F.col("group_id_b")) & _may_link(percent) & ~seen
+    # a is the smaller one, by id if they are equal in size.
+    apart = a.filter(F.col("at_a") < _posted(F.col("n_a"), percent)).join(b, "shingle").filter(
+        (F.struct("n_a", "group_id_a") < F.struct("n_b", "group_id_b")) & _may_link(percent) & ~seen
         & ~((F.col("low_a") == F.col("high_b")) & (F.col("high_a") == F.col("low_b"))))
     groups = apart.select("group_id_a", "group_id_b").distinct()
     many = members.filter("members > 1").select("group_id").distinct()
