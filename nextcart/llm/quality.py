@@ -197,7 +197,8 @@ def fit_strata(stats: DataFrame, folder: str) -> DataFrame:
     for step in range(STEPS):
         placed = join_groups(stats, model, "stratum", "n").withColumn("distance", _distance([F.col(n) for n in _NAMES]))
         limits = placed.groupBy("stratum").agg(F.percentile_approx("distance", SUPPORT, 1000).alias("limit"))
-        near = placed.join(limits, "stratum").filter("distance <= limit")
+        near = join_groups(stats, model.join(limits, "stratum"), "stratum", "n").withColumn(
+            "distance", _distance([F.col(n) for n in _NAMES])).filter("distance <= limit")
         moments = [F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"c{k}") for k, (i, j) in enumerate(_PAIRS)]
         model = written(
             near.groupBy("stratum").agg(F.first("n").alias("n"), *[F.avg(n).alias(n) for n in _NAMES], *moments)
