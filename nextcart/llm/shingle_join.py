@@ -7,7 +7,8 @@ that many documents share stays out of them.
 
 Equal sets are one class, and classes with equal prefixes and size one group, so copies of
 a document take part once. Groups meet on the shingles of their prefixes; pairs of groups
-are filtered by size and position, expanded to their members, and verified on the texts.
+are filtered by size and position, expanded to their members, filtered by what their
+prefixes share, and verified on the texts.
 
 Of two sets that link, the smaller one shares a shingle in an even shorter part of its
 prefix. Pages of one template, which share common shingles but are not alike, have none of
@@ -145,11 +146,11 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col("n_a") + F.col("n_b"))
 
 
-def _texts(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The texts (doc_id, text) of the documents asked for (doc_id).
+def _rows_of(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """One row for each document asked for (doc_id).
 
     A bitmap of fixed size, in which each id asked for sets one bit, leaves out most of the
-    others where they are read, before any text is moved.
+    others where they are read, before any row is moved.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
     # Spark's bitmap functions count from 1.
@@ -158,22 +159,40 @@ def _texts(docs: DataFrame, asked: DataFrame) -> DataFrame:
     bits = np.zeros((BITS // 32768, 4096), np.uint8)
     for row in parts:
         bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    asked_bits = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+    asked_bits = rows.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def may_be_asked(slots: pa.Array) -> pa.Array:
         at = slots.to_numpy(zero_copy_only=False)
         return pa.array((asked_bits.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
-    some = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    some = rows.withColumn("doc_id", F.col("doc_id").cast("long")).filter("doc_id is not null")
     some = some.filter(F.arrow_udf(may_be_asked, T.BooleanType())(slot))
     return some.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
-    """Of pairs (a, b) of documents, those that link."""
-    pairs = written(pairs, folder, "pairs")
-    asked = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = written(_texts(docs, asked), folder, "texts")
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The documents (doc_id) of pairs (a, b)."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
+def _alike(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose prefixes share enough for a link.
+
+    Up to where the first of two prefixes ends, all that the sets share is in both prefixes.
+    Beyond it, they share no more than what that set has left.
+    """
+    prefixes = _rows_of(signed.filter("n > 0").select("doc_id", "n", "prefix"), _ends(pairs))
+    a, b = (prefixes.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("prefix").alias(f"prefix_{k}")) for k in "ab")
+    most = F.size(F.array_intersect("prefix_a", "prefix_b")) + F.greatest(
+        F.col("n_a") - F.size("prefix_a"), F.col("n_b") - F.size("prefix_b"))
+    return pairs.join(a, "a").join(b, "b").filter(
+        (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """Of pairs (a, b) of documents, those that link; prefixes are compared first, then whole texts."""
+    pairs = written(_alike(written(pairs, folder, "met"), signed, percent), folder, "pairs")
+    texts = written(_rows_of(docs.select("doc_id", "text"), _ends(pairs)), folder, "texts")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -224,12 +243,12 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     pairs = stars.filter((F.col("a") != F.col("b")) & _may_link(percent)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(
         members.filter("class_id != group_id").select(F.col("group_id").alias("a"), F.col("class_id").alias("b"))).distinct()
-    links = _verified(pairs, docs, size, percent, f"{folder}/first")
+    links = _verified(pairs, docs, signed, size, percent, f"{folder}/first")
     found = connected_components(links, f"{folder}/first")
 
     rest = written(_unconnected(met, members, found, percent), folder, "rest")
     if not rest.isEmpty():
-        more = _verified(rest, docs, size, percent, f"{folder}/second")
+        more = _verified(rest, docs, signed, size, percent, f"{folder}/second")
         if not more.isEmpty():
             found = connected_components(links.unionByName(more), f"{folder}/second")
     named = classes.join(found, classes["class_id"] == found["node"], "left").select(
