@@ -11,8 +11,8 @@ import pandas as pd
 import pytest
 
 from nextcart.operators import item_cf
-from nextcart.plans import (evaluation, item_cf_jobs, model_refresh, next_baskets, preparation, profiling, recommender_jobs,
-                            serving_jobs)
+from nextcart.plans import (backtest, evaluation, item_cf_jobs, model_refresh, next_baskets, preparation, profiling,
+                            recommender_jobs, serving_jobs)
 from nextcart.plans.common import prepared
 
 TABLES = ["aisles", "departments", "products", "basket_orders", "order_products_prior",
@@ -62,6 +62,7 @@ CASES = [
     (item_cf_jobs.item_cosine_similarity, item_cf_jobs.ITEM_COSINE_SQL),
     (item_cf_jobs.truncated_similarity, item_cf_jobs.TRUNCATED_SIMILARITY_SQL),
     (model_refresh.refresh_item_cf_model, model_refresh.REFRESH_ITEM_CF_MODEL_SQL),
+    (backtest.backtest_models, backtest.BACKTEST_MODELS_SQL),
     (item_cf_jobs.item_cf_user_scores, item_cf_jobs.ITEM_CF_SCORES_SQL),
     (item_cf_jobs.item_cf_top_k, item_cf_jobs.ITEM_CF_RECOMMEND_SQL),
     (item_cf_jobs.item_cf_product_lists, item_cf_jobs.ITEM_CF_PRODUCT_LISTS_SQL),
