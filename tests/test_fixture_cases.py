@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from nextcart.functions.scores import to_fixed
-from nextcart.operators import item_cf, metrics, popularity, user_cf
+from nextcart.operators import item_cf, kernels, metrics, popularity, user_cf
 from nextcart.operators.prepare import Prepared
 from nextcart.operators.serving import cold_start_fallback, recommend
+from nextcart.plans import recommender_jobs
 from nextcart.plans.common import prepared
 
 
@@ -112,6 +114,12 @@ def test_pairs_of_long_histories_are_counted_once(spark):
     assert whole == parts == {(i, j, n) for i in range(20) for j in range(20) if (n := sum({i, j} <= h for h in held.values()))}
 
 
+def test_long_popular_lists_are_not_broadcast(spark, tiny_dir):
+    """Ten rows for each user are far more than the stored users, by which Spark estimates them."""
+    plan = recommender_jobs.popularity_recommend(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1  # only with the catalog
+
+
 def test_truncation_keeps_ties(five_users):
     history, _ = five_users
     kept = item_cf.truncate_similarity(item_cf.item_cosine(history), 2).collect()
