@@ -120,6 +120,13 @@ def test_long_popular_lists_are_not_broadcast(spark, tiny_dir):
     assert plan.count("Join") == 1  # only with the catalog
 
 
+def test_metrics_do_not_broadcast_lists(spark):
+    users = spark.createDataFrame([(0,), (1,)], "user_idx int")
+    recs = users.selectExpr("user_idx", "user_idx AS item_idx", "1 AS rank")
+    hits = metrics.per_user_metrics(recs, recs.select("user_idx", "item_idx"), 10)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[user_idx#\d+, item_idx#", hits)
+
+
 def test_truncation_keeps_ties(five_users):
     history, _ = five_users
     kept = item_cf.truncate_similarity(item_cf.item_cosine(history), 2).collect()
