@@ -114,6 +114,29 @@ def test_pairs_of_long_histories_are_counted_once(spark):
     assert whole == parts == {(i, j, n) for i in range(20) for j in range(20) if (n := sum({i, j} <= h for h in held.values()))}
 
 
+@pytest.mark.parametrize("matrix_items", [0, 5000])
+@pytest.mark.parametrize("batch", [7, 10_000])
+def test_pairs_are_counted_alike_by_matrix_and_by_join(spark, monkeypatch, matrix_items, batch):
+    """Also when the rows of one user come in several batches and few pairs are formed at a time."""
+    rows = [(u, 10 * i) for u in range(6) for i in range(0, 20, u + 1)]
+    history = spark.createDataFrame(rows, "user_idx int, item_idx bigint")
+    monkeypatch.setattr(kernels, "MAX_PAIRS", 30)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        found = {tuple(r) for r in item_cf.co_occurrence(history, block=3, matrix_items=matrix_items).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    held = {u: {i for v, i in rows if v == u} for u in range(6)}
+    ids = range(0, 200, 10)
+    assert found == {(i, j, n) for i in ids for j in ids if (n := sum({i, j} <= h for h in held.values()))}
+
+
+def test_pairs_are_counted_without_a_join(spark):
+    """A join would form a row for every pair of items of every user."""
+    history = spark.createDataFrame([(0, 0), (0, 1), (1, 1)], "user_idx int, item_idx int")
+    assert "Join" not in item_cf.co_occurrence(history)._jdf.queryExecution().toString()
+
+
 def test_long_popular_lists_are_not_broadcast(spark, tiny_dir):
     """Ten rows for each user are far more than the stored users, by which Spark estimates them."""
     plan = recommender_jobs.popularity_recommend(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
