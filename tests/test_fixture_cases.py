@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextcart.functions.scores import to_fixed
-from nextcart.operators import item_cf, kernels, metrics, popularity, user_cf
+from nextcart.operators import baskets, item_cf, kernels, metrics, popularity, user_cf
 from nextcart.operators.prepare import Prepared
 from nextcart.operators.serving import cold_start_fallback, recommend
 from nextcart.plans import recommender_jobs

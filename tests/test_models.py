@@ -129,6 +129,19 @@ def test_neural_gradients_match_finite_differences():
     assert dx[0, 0] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-8)
 
 
+def test_parts_of_a_minibatch_add_up_to_it(monkeypatch):
+    """Training takes a minibatch in parts that fit the cache, with the weights of the whole."""
+    config, draw = neural.NcfConfig(embedding_dim=4, hidden_dims=(8, 4), batch_size=50), np.random.default_rng(3)
+    examples = pd.DataFrame({"user_idx": draw.integers(0, 9, 120), "item_idx": draw.integers(0, 7, 120), "label": draw.integers(0, 2, 120)})
+    found = []
+    for size in (50, 7):
+        monkeypatch.setattr(neural, "CACHED_EXAMPLES", size)
+        state, emb = neural.init_shared(config, 7), np.ones((9, 4))
+        loss, steps = neural.train_examples(state, np.arange(9), emb, np.zeros((9, 4)), np.zeros((9, 4)), examples, config, np.random.default_rng(1))
+        found.append(np.concatenate((state.flat(), emb.ravel(), [loss, steps])))
+    assert np.allclose(*found, rtol=1e-9, atol=1e-12)
+
+
 def test_neural_training_learns_planted_preferences(spark):
     # Made-up data for the test: users in group g buy items 4g..4g+3 only.
     config = neural.NcfConfig(embedding_dim=8, hidden_dims=(16, 8), dropout=0.0, batch_size=64,
