@@ -137,6 +137,14 @@ def test_pairs_are_counted_without_a_join(spark):
     assert "Join" not in item_cf.co_occurrence(history)._jdf.queryExecution().toString()
 
 
+def test_association_rules_read_the_lines_once(spark):
+    """The lines are stored without repeats, and all later steps read these."""
+    lines = spark.createDataFrame([(0, 5), (0, 7), (0, 7), (1, 5)], "order_id bigint, product_id bigint")
+    rules = baskets.association_rules(lines)
+    assert "ExistingRDD" not in rules._jdf.queryExecution().toString()
+    assert {(r.product_a, r.product_b, r.n_orders, r.confidence) for r in rules.collect()} == {(5, 7, 1, 0.5), (7, 5, 1, 1.0)}
+
+
 def test_long_popular_lists_are_not_broadcast(spark, tiny_dir):
     """Ten rows for each user are far more than the stored users, by which Spark estimates them."""
     plan = recommender_jobs.popularity_recommend(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
