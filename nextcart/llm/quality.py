@@ -196,8 +196,10 @@ def fit_strata(stats: DataFrame, folder: str) -> DataFrame:
     widen = SUPPORT / _chi2_cdf(_chi2_quantile(SUPPORT, size), size + 2)
     for step in range(STEPS):
         placed = join_groups(stats, model, "stratum", "n").withColumn("distance", _distance([F.col(n) for n in _NAMES]))
-        limits = placed.groupBy("stratum").agg(F.percentile_approx("distance", SUPPORT, 1000).alias("limit"))
-        near = join_groups(stats, model.join(limits, "stratum"), "stratum", "n").withColumn(
+        limits = written(
+            placed.groupBy("stratum").agg(F.percentile_approx("distance", SUPPORT, 1000).alias("limit"))
+            .join(model, "stratum"), folder, f"limits{step}")
+        near = join_groups(stats, limits, "stratum", "n").withColumn(
             "distance", _distance([F.col(n) for n in _NAMES])).filter("distance <= limit")
         moments = [F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"c{k}") for k, (i, j) in enumerate(_PAIRS)]
         model = written(
@@ -226,7 +228,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     stats = written(
         counted.filter(~base_failed()).select("lang", "source", *_features()), folder, "stats")
     strata = written(_stratum(stats), folder, "strata")
-    model = fit_strata(_with_stratum(stats, strata), folder)
+    model = fit_strata(written(_with_stratum(stats, strata), folder, "placed"), folder)
     centre = [F.col("_centre")[i] + (F.col("usual") if n == "word_length" else 0) for i, n in enumerate(_NAMES)]
     limits = strata.join(model, "stratum").select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.array(*centre).alias("_centre"), "_precision",
@@ -246,4 +248,5 @@ def _with_stratum(stats: DataFrame, strata: DataFrame) -> DataFrame:
     placed = stats.join(keys, same).withColumn("word_length", F.col("word_length") - F.col("usual")).select("stratum", *_NAMES)
     if strata.filter(F.col("stratum") == ALL).isEmpty():
         return placed
-    return placed.filter(F.col("stratum") != ALL).unionByName(placed.withColumn("stratum", F.lit(ALL)))
+    both = F.array_distinct(F.array("stratum", F.lit(ALL)))
+    return placed.withColumn("stratum", F.explode(both))
