@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nextcart.operators import split
+from nextcart.operators import prepare, split
 from nextcart.operators.indexing import dense_index
 
 
@@ -66,3 +66,15 @@ def test_dense_index_matches_global_row_number(spark):
     joined = ours.join(ref, "k")
     assert joined.filter(F.col("idx") != F.col("ref")).count() == 0
     assert ours.agg(F.min("idx"), F.max("idx")).first() == (0, 1012)
+
+
+def test_more_tasks_share_more_order_lines(spark):
+    orders = spark.range(400).selectExpr("id AS order_id", "id % 50 AS user_id", "if(id % 4 = 0, 'train', 'prior') AS eval_set")
+    orders = orders.unionByName(orders.limit(20))
+    lines = spark.range(2000).selectExpr("id % 400 AS order_id", "id % 7 AS product_id")
+    products = spark.range(6).selectExpr("id AS product_id")
+    spread = prepare.prior_lines(orders, lines, products, lines_per_task=100)
+    assert spread.rdd.getNumPartitions() == 20
+    expected = [(i % 400, i % 7, i % 400 % 50) for i in range(2000) if i % 400 % 4 and i % 7 < 6]
+    for found in (spread, prepare.prior_lines(orders, lines, products)):
+        assert sorted(map(tuple, found.select("order_id", "product_id", "user_id").collect())) == sorted(expected)
