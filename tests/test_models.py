@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from nextcart.operators import factors, kernels, metrics, neural
+from nextcart.operators import factors, kernels, metrics, neural, user_cf
 
 
 def _history(spark, x: np.ndarray):
@@ -205,3 +206,34 @@ def test_shards_follow_from_the_examples():
     config = neural.NcfConfig(negative_ratio=4)
     assert [neural.sharded(config, n).n_shards for n in (0, 1000, 1_600_000, 20_000_000)] == [8, 8, 8, 100]
     assert neural.sharded(neural.NcfConfig(n_shards=3), 10**9).n_shards == 3
+
+
+@pytest.mark.parametrize("stretch", [7, 64, 1000])
+def test_neighbours_are_exact_for_any_length_of_stretch(stretch):
+    draw = np.random.default_rng(4)
+    x = draw.random((150, 20)) < draw.random((150, 1)) ** 2
+    user, item = np.nonzero(x)
+    rows = pa.table({"user_idx": user, "item_idx": item, "_block": np.zeros(len(user), np.int32)})
+    index = user_cf._index_block(rows, stretch)
+    pool = {name: np.frombuffer(index[name][0].as_py(), np.int64) for name in user_cf.INDEX_PARTS}
+    asked = pd.DataFrame({"user_idx": range(150), "items": [np.flatnonzero(held) for held in x]})
+    got = pd.concat(user_cf._neighbors(iter([asked]), pool, 6, stretch))
+    expected = []
+    for u in range(150):
+        sims = {v: (x[u] & x[v]).sum() / np.sqrt(x[u].sum() * x[v].sum()) for v in range(150) if v != u and (x[u] & x[v]).any()}
+        best = sorted(sims, key=lambda v: (-np.floor(sims[v] * 1e9 + 0.5), v))[:6]
+        expected += [(u, v, rank) for rank, v in enumerate(best, 1)]
+    assert list(zip(got["user_idx"], got["neighbor_idx"], got["rank"])) == expected
+
+
+def test_neighbour_search_sorts_only_who_can_be_among_the_best(monkeypatch):
+    """The users who share an item grow with the pool; those that are sorted must not."""
+    user, item = np.repeat(np.arange(4000), 5), np.random.default_rng(2).integers(0, 40, 20_000)
+    rows = pd.DataFrame({"user_idx": user, "item_idx": item}).drop_duplicates().assign(_block=0)
+    index = user_cf._index_block(pa.Table.from_pandas(rows, preserve_index=False))
+    pool = {name: np.frombuffer(index[name][0].as_py(), np.int64) for name in user_cf.INDEX_PARTS}
+    sorted_users, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_users.append(len(keys[0])) or lexsort(keys))
+    asked = pd.DataFrame({"user_idx": [0], "items": [rows.loc[rows["user_idx"] == 0, "item_idx"].to_numpy()]})
+    assert len(pd.concat(user_cf._neighbors(iter([asked]), pool, 3))) == 3
+    assert max(sorted_users) < 400
