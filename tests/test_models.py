@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from nextcart.operators import factors, kernels, metrics, neural, user_cf
+from nextcart.session import task_parallelism
 
 
 def _history(spark, x: np.ndarray):
@@ -208,6 +209,18 @@ def test_shards_follow_from_the_examples():
     assert neural.sharded(neural.NcfConfig(n_shards=3), 10**9).n_shards == 3
 
 
+def test_each_shard_is_trained_by_a_task_of_its_own(spark):
+    config = neural.NcfConfig(embedding_dim=2, hidden_dims=(3,), n_shards=5)
+    users = spark.range(0, 40, 1, 1).selectExpr("int(id) AS user_idx")
+    user_state = neural.init_user_state(users, config)
+    assert user_state.rdd.getNumPartitions() == task_parallelism(spark)
+    examples = users.selectExpr("user_idx", "user_idx % 4 AS item_idx", "tinyint(1) AS label")
+    out = neural.train_epoch(spark, examples, user_state, neural.init_shared(config, 4), config, 1)
+    kinds = out.select("kind", "user_idx").rdd.glom().collect()
+    assert [sum(row.kind == "shared" for row in rows) for rows in kinds] == [1] * 5
+    assert sorted(row.user_idx for rows in kinds for row in rows if row.kind == "user") == list(range(40))
+
+
 @pytest.mark.parametrize("stretch", [7, 64, 1000])
 def test_neighbours_are_exact_for_any_length_of_stretch(stretch):
     draw = np.random.default_rng(4)
