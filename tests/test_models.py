@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from nextcart.operators import factors, kernels, metrics, neural, user_cf
+from nextcart.operators import factors, item_cf, kernels, metrics, neural, user_cf
 from nextcart.session import task_parallelism
 
 
@@ -221,6 +221,18 @@ def test_each_shard_is_trained_by_a_task_of_its_own(spark):
     assert sorted(row.user_idx for rows in kinds for row in rows if row.kind == "user") == list(range(40))
 
 
+def test_item_lists_are_spread_after_a_shuffled_join(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = spark.range(90).selectExpr("int(id % 30) AS user_idx", "int(id % 9) AS item_idx")
+        lists = item_cf.user_items(history.select("user_idx").distinct(), history)
+        assert lists.rdd.getNumPartitions() == task_parallelism(spark)
+        assert lists.count() == 30
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("stretch", [7, 64, 1000])
 def test_neighbours_are_exact_for_any_length_of_stretch(stretch):
     draw = np.random.default_rng(4)
