@@ -78,3 +78,15 @@ def test_more_tasks_share_more_order_lines(spark):
     expected = [(i % 400, i % 7, i % 400 % 50) for i in range(2000) if i % 400 % 4 and i % 7 < 6]
     for found in (spread, prepare.prior_lines(orders, lines, products)):
         assert sorted(map(tuple, found.select("order_id", "product_id", "user_id").collect())) == sorted(expected)
+
+
+def test_order_lines_stay_spread_when_they_take_few_bytes(spark):
+    orders = spark.range(400).selectExpr("id AS order_id", "id % 50 AS user_id", "'prior' AS eval_set")
+    lines = spark.range(2000).selectExpr("id % 400 AS order_id", "id % 7 AS product_id")
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        spread = prepare.prior_lines(orders, lines, spark.range(7).selectExpr("id AS product_id"), lines_per_task=100)
+        assert spread.rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
