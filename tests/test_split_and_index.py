@@ -90,3 +90,14 @@ def test_order_lines_stay_spread_when_they_take_few_bytes(spark):
         assert spread.rdd.getNumPartitions() == 40
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
+def test_history_matrix_is_shared_by_the_given_tasks(spark):
+    lines = spark.range(3000).selectExpr("id % 60 AS user_id", "id % 7 AS product_id")
+    users = spark.range(50).selectExpr("int(id) AS user_idx", "id AS user_id")
+    catalog = spark.range(5).selectExpr("int(id) AS item_idx", "id AS product_id")
+    expected = sorted({(i % 60, i % 7) for i in range(3000) if i % 60 < 50 and i % 7 < 5})
+    spread = prepare.interaction_matrix(lines, users, catalog, tasks=24)
+    assert spread.rdd.getNumPartitions() == 24
+    for found in (spread, prepare.interaction_matrix(lines, users, catalog)):
+        assert sorted(map(tuple, found.collect())) == expected
