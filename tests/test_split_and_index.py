@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nextcart.operators import prepare, split
+from nextcart.operators import habits, prepare, split
 from nextcart.operators.indexing import dense_index
 
 
@@ -101,3 +101,13 @@ def test_history_matrix_is_shared_by_the_given_tasks(spark):
     assert spread.rdd.getNumPartitions() == 24
     for found in (spread, prepare.interaction_matrix(lines, users, catalog)):
         assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_products_due_again_are_shared_by_the_given_tasks(spark):
+    orders = spark.range(300).selectExpr(
+        "id AS order_id", "id % 50 AS user_id", "int(id / 50) AS order_number", "double(id % 3) AS days_since_prior_order")
+    lines = spark.range(900).selectExpr("id % 300 AS order_id", "id % 4 AS product_id")
+    spread = habits.products_due_again(lines, orders, tasks=24)
+    assert spread.rdd.getNumPartitions() == 24
+    whole = habits.products_due_again(lines, orders).collect()
+    assert whole and sorted(spread.collect()) == sorted(whole)
