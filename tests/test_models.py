@@ -262,3 +262,15 @@ def test_neighbour_search_sorts_only_who_can_be_among_the_best(monkeypatch):
     asked = pd.DataFrame({"user_idx": [0], "items": [rows.loc[rows["user_idx"] == 0, "item_idx"].to_numpy()]})
     assert len(pd.concat(user_cf._neighbors(iter([asked]), pool, 3))) == 3
     assert max(sorted_users) < 400
+
+
+def test_neighbor_grid_deals_votes_once(spark, capsys):
+    users = spark.createDataFrame([(u,) for u in range(4)], "user_idx int")
+    history = spark.createDataFrame([(0, 0), (1, 3), (1, 4), (2, 4), (2, 5)], "user_idx int, item_idx int")
+    neighbors = spark.createDataFrame([(0, 1, 9, 1), (0, 2, 5, 2), (3, 2, 7, 1)], "user_idx int, neighbor_idx int, sim_fp long, rank int")
+    grid = user_cf.user_cf_grid(users, neighbors, history.hint("broadcast"), 6, 3, [1, 2])
+    grid.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    for size in (1, 2):
+        alone = user_cf.user_cf_recommend(users, neighbors.filter(f"rank <= {size}"), history, 6, 3)
+        assert sorted(grid.filter(f"n_neighbors = {size}").drop("n_neighbors").collect()) == sorted(alone.collect())
